@@ -8,13 +8,17 @@ under the session's shared checkpoint folder (see :mod:`tableforge.session`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableforge import constants as C
-from tableforge.operators import audits, listings
+from tableforge.operators import audits, changelog, listings
 from tableforge.plans import analysis
 from tableforge.sources.landed import read_landed
 
+DEFAULT_STATE_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "transfer_listings")
@@ -118,3 +122,38 @@ def top_valued_available(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expiring_contracts_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.expiring_contracts_by_club(_listings(spark, data_dir), C.DEFAULT_AS_OF)
+
+
+# --- the listing change log -----------------------------------------------------------------
+
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, data_dir, "listing_changes")
+
+
+def dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.dedup_changes(_changes(spark, data_dir))
+
+
+def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.listing_current_state(_changes(spark, data_dir))
+
+
+def listing_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.listing_state_as_of(_changes(spark, data_dir), DEFAULT_STATE_AT)
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.listing_history(_changes(spark, data_dir))
+
+
+def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.late_change_report(_changes(spark, data_dir), threshold_seconds=3600)
+
+
+def change_volume_by_club_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.change_volume_by_club_day(_changes(spark, data_dir))
+
+
+def club_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.club_transfers(_changes(spark, data_dir))

@@ -26,6 +26,13 @@ CASES = [
     ("late_chunk_report", "tableforge.operators"),
     ("id_continuity_check", "tableforge.operators"),
     ("listing_value_drift", "tableforge.operators"),
+    ("dedup_changes", "tableforge.operators"),
+    ("listing_current_state", "tableforge.operators"),
+    ("listing_state_as_of", "tableforge.operators"),
+    ("listing_history", "tableforge.operators"),
+    ("late_change_report", "tableforge.operators"),
+    ("change_volume_by_club_day", "tableforge.operators"),
+    ("club_transfers", "tableforge.operators"),
 ]
 
 
