@@ -12,10 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from tableforge import constants as C
-from tableforge.operators import audits, changelog, listings
-from tableforge.plans import analysis
+from tableforge.operators import audits, changelog, compare, contract, generate, listings, profile, reshape, stats
+from tableforge.plans import analysis, ingest, refresh
+from tableforge.session import work_root
+from tableforge.sources import landed, tables
 from tableforge.sources.landed import read_landed
+from tableforge.streaming import refresh_stream, state_stream
 
 DEFAULT_STATE_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -157,3 +162,267 @@ def change_volume_by_club_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def club_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.club_transfers(_changes(spark, data_dir))
+
+
+def current_state_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the current state of the change log, audit it and publish it when every audit passes.
+
+    Returns the classified rows as written.
+    """
+    store = work_root(spark, "current-state-analysis")
+    built = changelog.current_state_analysis(_changes(spark, data_dir), C.DEFAULT_AS_OF)
+    _, version = refresh.publish_if_clean(
+        spark,
+        built,
+        store,
+        "staging.current_state_analysis",
+        lambda written: audits.audit_suite(written, C.DEFAULT_AS_OF),
+        "refresh",
+        refresh.input_version(_changes(spark, data_dir)),
+        str(C.DEFAULT_AS_OF),
+        "row_threshold=1",
+    )
+    return spark.read.schema(built.schema).parquet(version)
+
+
+# --- season statistics ----------------------------------------------------------------------
+
+DEFAULT_LEAGUE, DEFAULT_SEASON = "ARD-Crown League", "2425"
+
+
+def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, data_dir, "player_stats")
+
+
+def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, data_dir, "player_stats_flat")
+
+
+def season_stats_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.season_stats_scan(
+        spark, landed.landed_path(data_dir, "player_stats"), DEFAULT_LEAGUE, DEFAULT_SEASON
+    )
+
+
+def flatten_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.flatten_stats(_stats(spark, data_dir))
+
+
+def flatten_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.flatten_columns(_stats(spark, data_dir))
+
+
+def promote_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.promote_index(_stats(spark, data_dir), "key")
+
+
+def rename_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.rename_select(_flat(spark, data_dir))
+
+
+def parse_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.parse_age(_flat(spark, data_dir))
+
+
+def latest_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.latest_season_stats(_stats(spark, data_dir))
+
+
+def season_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.season_stats_rollup(_stats(spark, data_dir))
+
+
+# --- generators and the ingest ---------------------------------------------------------------
+
+KEY_COLUMNS = ("league", "season", "team", "player")
+
+
+def _flat_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _flat(spark, data_dir).select(*KEY_COLUMNS)
+
+
+def sequential_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.sequential_ids(_flat_key(spark, data_dir), "id", seed=C.DEFAULT_SEED)
+
+
+def uniform_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.uniform_int(
+        _flat_key(spark, data_dir), "market_value_euro", C.MARKET_VALUE_MIN, C.MARKET_VALUE_MAX, C.DEFAULT_SEED
+    )
+
+
+def uniform_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.uniform_date(
+        _flat_key(spark, data_dir),
+        "contract_end_date",
+        C.DEFAULT_AS_OF,
+        C.CONTRACT_MIN_DAYS,
+        C.CONTRACT_MAX_DAYS,
+        C.DEFAULT_SEED,
+    )
+
+
+def uniform_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.uniform_choice(_flat_key(spark, data_dir), "transfer_status", C.TRANSFER_STATUSES, C.DEFAULT_SEED)
+
+
+def synthetic_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.synthetic_columns(_flat(spark, data_dir), C.DEFAULT_AS_OF, C.DEFAULT_SEED)
+
+
+def transform_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict transform; raises ``ContractViolation`` when any flat statistics row breaks the contract."""
+    return ingest.transform_listings(_flat(spark, data_dir), C.DEFAULT_AS_OF, C.DEFAULT_SEED)
+
+
+def stats_to_listings_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = ingest.stats_to_listings(_stats(spark, data_dir), C.DEFAULT_AS_OF, C.DEFAULT_SEED)
+    return ingest.write_listings_by_batch(rows, f"{work_root(spark, 'listings-backfill')}/listings")
+
+
+def ingest_transfer_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = work_root(spark, "ingest")
+    return ingest.ingest_transfer_listings(
+        spark, _stats(spark, data_dir), f"{store}/raw/transfer_listings", f"{store}/load_log", C.DEFAULT_AS_OF, C.DEFAULT_SEED
+    )
+
+
+def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _stats(spark, data_dir)
+    flat = reshape.flatten_stats(raw)
+    final = ingest.generated_listings(flat, C.DEFAULT_AS_OF, C.DEFAULT_SEED).select(*C.LISTING_COLUMNS)
+    return profile.stage_profile([("raw", raw), ("flat", flat), ("final", final)])
+
+
+# --- the listing contract --------------------------------------------------------------------
+
+
+def check_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.check_structure(_listings(spark, data_dir))
+
+
+def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.check_required(_listings(spark, data_dir))
+
+
+def check_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.check_pattern(_listings(spark, data_dir))
+
+
+def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.check_range(_listings(spark, data_dir))
+
+
+def check_date_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.check_date_window(_listings(spark, data_dir))
+
+
+def check_enum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.check_enum(_listings(spark, data_dir))
+
+
+def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.normalize_strings(_listings(spark, data_dir), lower=False)
+
+
+def validate_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-load, per-rule report; :func:`tableforge.operators.contract.enforce` turns failures into an error."""
+    return contract.validate_contract(_listings(spark, data_dir))
+
+
+def quarantine_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the listings into clean and quarantined lanes in one write; return the quarantined rows."""
+    path = f"{work_root(spark, 'quarantine')}/listings"
+    contract.split_to_lanes(_listings(spark, data_dir), path)
+    lanes = spark.read.parquet(path)
+    return lanes.where(F.col("lane") == "quarantine").select("record_id", "load_id", "rules")
+
+
+def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.clean_listings(_listings(spark, data_dir))
+
+
+# --- profiles and comparison ------------------------------------------------------------------
+
+
+def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_profile_approx(_listings(spark, data_dir))
+
+
+def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _listings(spark, data_dir)
+    return compare.table_diff(
+        analysis.transfer_analysis(raw, C.DEFAULT_AS_OF), analysis.transfer_analysis(raw, DIFF_AS_OF)
+    )
+
+
+# --- loads, tables and refreshes ----------------------------------------------------------------
+
+DIFF_AS_OF = dt.date(2025, 3, 1)
+RESTATE_AS_OF = dt.date(2024, 10, 1)
+DECLARED_TYPES = {"contract_end_date": "date", "age": "bigint", "market_value_euro": "bigint", "chunk_no": "bigint"}
+
+
+def chunked_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _listings(spark, data_dir)
+    path = f"{work_root(spark, 'chunked-load')}/transfer_listings"
+    written = tables.write_chunked(df, path, C.DEFAULT_CHUNK_SIZE)
+    return tables.read_back(spark, path, df.schema, written)
+
+
+def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.typed_load(_listings(spark, data_dir), DECLARED_TYPES)
+
+
+def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the oldest, then the newest load of the first league into raw.transfer_listings; read it back."""
+    df = _listings(spark, data_dir)
+    first, last = listings.first_league_oldest_and_newest(df)
+    root = work_root(spark, "replace-load")
+    tables.replace_load(spark, df.where(F.col("load_id") == first), root, "raw", "transfer_listings")
+    tables.replace_load(spark, df.where(F.col("load_id") == last), root, "raw", "transfer_listings")
+    return tables.table_scan(spark, "raw.transfer_listings")
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the landed listings under a qualified name and scan them by that name."""
+    _listings(spark, data_dir).createOrReplaceGlobalTempView("transfer_listings")
+    return tables.table_scan(spark, "global_temp.transfer_listings")
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load log of the landed listings, also appended to a load-log table with its version and as_of."""
+    df = _listings(spark, data_dir)
+    report = listings.load_report(df)
+    tables.append_log(
+        report.select(
+            F.lit("raw.transfer_listings").alias("table_name"),
+            F.lit(refresh.input_version(df)).alias("version"),
+            F.lit(str(C.DEFAULT_AS_OF)).alias("as_of"),
+            "*",
+        ),
+        f"{work_root(spark, 'load-log')}/load_log",
+    )
+    return report
+
+
+def refresh_transfer_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = work_root(spark, "refresh")
+    return refresh.refresh_transfer_analysis(spark, _listings(spark, data_dir), store, C.DEFAULT_AS_OF)
+
+
+def restate_transfer_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = work_root(spark, "restate")
+    return refresh.restate_transfer_analysis(spark, _listings(spark, data_dir), store, RESTATE_AS_OF)
+
+
+def periodic_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = work_root(spark, "refresh-stream")
+    return refresh_stream.periodic_refresh_stream(
+        spark, landed.landed_path(data_dir, "transfer_listings"), store, C.DEFAULT_AS_OF
+    )
+
+
+def listing_current_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = work_root(spark, "state-stream")
+    return state_stream.listing_current_state_stream(spark, landed.landed_path(data_dir, "listing_changes"), store)

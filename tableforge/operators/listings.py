@@ -198,3 +198,21 @@ def listing_value_drift(listings: DataFrame) -> DataFrame:
         "current_value",
         (F.col("current_value") - F.col("previous_value")).alias("change"),
     )
+
+
+def first_league_oldest_and_newest(listings: DataFrame) -> tuple[str, str]:
+    """The oldest and the newest load_id of the first league in code-point order.
+
+    Only two ids reach the driver, computed from the per-load aggregate.
+    """
+    load_table = loads(listings)
+    first_league = load_table.agg(F.min("league")).first()[0]
+    ends = (
+        load_table.where(F.col("league") == first_league)
+        .agg(
+            F.min(F.struct("load_started_at", "load_id")).alias("oldest"),
+            F.max(F.struct("load_started_at", "load_id")).alias("newest"),
+        )
+        .first()
+    )
+    return ends["oldest"]["load_id"], ends["newest"]["load_id"]

@@ -33,3 +33,19 @@ def season_stats_scan(spark: SparkSession, path: str, league: str, season: str)
     """
     stats = spark.read.schema(PLAYER_STATS).parquet(path)
     return stats.where((F.col("key.league") == F.lit(league)) & (F.col("key.season") == F.lit(season)))
+
+
+def read_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A file stream over a landed table that is a folder of files or a single file.
+
+    Spark's file stream source watches folders; a single landed file is watched
+    through its folder with a file-name filter. Only the file listing reaches
+    the driver.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
+    reader = spark.readStream.schema(schema)
+    if single:
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
