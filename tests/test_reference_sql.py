@@ -1,4 +1,9 @@
-"""Each job with an SQL statement of its result matches it, as a multiset, on real and odd tables."""
+"""Each job with an SQL statement of its result matches it, as a multiset, on real and odd tables.
+
+The statements are the ``<job>.sql`` files kept beside the code of each job.
+"""
+
+from importlib import resources
 
 import pytest
 
@@ -6,34 +11,18 @@ from helpers import assert_same_multiset
 from tableforge import jobs
 from tableforge.reference_sql import load
 
-CASES = [
-    ("transfer_analysis", "tableforge.plans"),
-    ("normalize_date", "tableforge.plans"),
-    ("value_tier", "tableforge.plans"),
-    ("contract_status", "tableforge.plans"),
-    ("availability_flag", "tableforge.plans"),
-    ("tier_status_counts", "tableforge.plans"),
-    ("top_valued_available", "tableforge.plans"),
-    ("audit_not_null", "tableforge.operators"),
-    ("audit_market_values", "tableforge.operators"),
-    ("audit_age_range", "tableforge.operators"),
-    ("audit_contract_dates", "tableforge.operators"),
-    ("audit_transfer_status", "tableforge.operators"),
-    ("audit_row_count", "tableforge.operators"),
-    ("audit_suite", "tableforge.operators"),
-    ("current_listings", "tableforge.operators"),
-    ("dedup_listing_records", "tableforge.operators"),
-    ("late_chunk_report", "tableforge.operators"),
-    ("id_continuity_check", "tableforge.operators"),
-    ("listing_value_drift", "tableforge.operators"),
-    ("dedup_changes", "tableforge.operators"),
-    ("listing_current_state", "tableforge.operators"),
-    ("listing_state_as_of", "tableforge.operators"),
-    ("listing_history", "tableforge.operators"),
-    ("late_change_report", "tableforge.operators"),
-    ("change_volume_by_club_day", "tableforge.operators"),
-    ("club_transfers", "tableforge.operators"),
-]
+PACKAGES = ("tableforge.plans", "tableforge.operators", "tableforge.sources", "tableforge.streaming")
+CASES = sorted(
+    (entry.name[: -len(".sql")], package)
+    for package in PACKAGES
+    for entry in resources.files(package).iterdir()
+    if entry.name.endswith(".sql")
+)
+
+
+def test_every_reference_file_names_a_job():
+    assert CASES, "no reference SQL found"
+    assert [name for name, _ in CASES if not hasattr(jobs, name)] == []
 
 
 @pytest.mark.parametrize("name,package", CASES, ids=[c[0] for c in CASES])
