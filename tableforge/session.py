@@ -1,8 +1,10 @@
 """Spark session settings and the shared work folder.
 
 Jobs that write (loads, refreshes, streams) put their files under the shared
-folder the cluster names in ``spark.checkpoint.dir``. Only where that setting is
-absent, as on a laptop or in tests, does :func:`work_root` choose a folder of its own.
+folder the cluster names in ``spark.checkpoint.dir``. Only a local-mode session
+without that setting, as on a laptop or in tests, gets a folder of its own; on a
+cluster the setting is required, since a machine-local folder is not visible to
+other executors and is lost with its machine.
 """
 
 from __future__ import annotations
@@ -41,13 +43,19 @@ def local_session(app_name: str = "tableforge", cores: str = "*", shuffle_partit
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one only when unset."""
+    """The shared checkpoint folder of the session.
+
+    A local-mode session without one gets a fresh local folder; a cluster
+    session without one is an error.
+    """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tableforge-checkpoints-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
