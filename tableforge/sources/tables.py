@@ -142,13 +142,19 @@ def write_chunked(df: DataFrame, path: str, chunk_size: int) -> bool:
     """Write ``df`` as Parquet files of 1..``chunk_size`` rows each; no rows, no files.
 
     ``maxRecordsPerFile`` rolls a task's output to a new file after
-    ``chunk_size`` rows, so each task leaves at most one short file. Returns
-    whether anything was written.
+    ``chunk_size`` rows, so each task leaves at most one short file. Small
+    chunks make writing files the bulk of the work, so an input read as fewer
+    partitions than the cluster has cores (one small file, say) is first
+    spread round-robin over all cores; a large input is written as it is
+    partitioned, with no shuffle. Returns whether anything was written.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be at least 1")
     if df.isEmpty():
         return False
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     df.write.mode("errorifexists").option("maxRecordsPerFile", chunk_size).parquet(path)
     return True
 
