@@ -16,26 +16,47 @@ DISTINCT_RSD = 0.02
 def column_profile_approx(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """One row per column: name, lower-case SQL type, rows, exact NULLs, approximate distinct values.
 
-    Every column is profiled in one aggregate over one scan; the one-row result
-    is unpivoted with ``stack``.
+    Each row is unpivoted into one cell per column, ``(position, 64-bit hash of
+    the value)`` with NULL kept as NULL, and the cells are grouped by position.
+    Every column thus gets its own HyperLogLog++ sketch in a grouped aggregate
+    with map-side partial aggregation: a task sends one small row per column to
+    the shuffle, and no single aggregation buffer holds the sketches of all
+    columns at once. Hash collisions between distinct values are negligible
+    next to the sketch's own error. The list of columns comes from the schema,
+    so an empty table still has one row per column, with zero counts.
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(quoted(f.name).isNull()).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(quoted(f.name), rsd).alias(f"d{i}"))
-    totals = df.agg(*aggs)
-    entries = ", ".join(
-        f"'{f.name.replace(chr(39), chr(39) * 2)}', '{f.dataType.simpleString()}', n{i}, d{i}" for i, f in enumerate(fields)
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("position"),
+                F.when(quoted(f.name).isNotNull(), F.xxhash64(quoted(f.name))).alias("h"),
+            )
+            for i, f in enumerate(fields)
+        ]
+    )
+    counts = (
+        df.select(F.inline(cells))
+        .groupBy("position")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("h").isNull()).alias("nulls"),
+            F.approx_count_distinct("h", rsd).alias("distinct_approx"),
+        )
+    )
+    columns = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "position INT, column_name STRING, data_type STRING",
     )
-    return totals.selectExpr(
-        "_rows AS rows", f"stack({len(fields)}, {entries}) AS (column_name, data_type, nulls, distinct_approx)"
-    ).select(
-        "column_name",
-        "data_type",
-        F.col("rows").cast("long"),
-        F.col("nulls").cast("long"),
-        F.col("distinct_approx").cast("long"),
+    return (
+        columns.join(F.broadcast(counts), "position", "left")
+        .select(
+            "column_name",
+            "data_type",
+            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.col("nulls"), F.lit(0)).cast("long").alias("nulls"),
+            F.coalesce(F.col("distinct_approx"), F.lit(0)).cast("long").alias("distinct_approx"),
+        )
     )
 
 

@@ -50,6 +50,13 @@ def test_column_profile_counts(spark, odd_dir):
     assert got["record_id"]["data_type"] == "bigint" and got["chunk_no"]["data_type"] == "int"
 
 
+def test_column_profile_of_an_empty_table_lists_every_column(spark, odd_dir):
+    df = read_landed(spark, odd_dir, "transfer_listings").limit(0)
+    got = profile.column_profile_approx(df).collect()
+    assert sorted(r["column_name"] for r in got) == sorted(df.columns)
+    assert {(r["rows"], r["nulls"], r["distinct_approx"]) for r in got} == {(0, 0, 0)}
+
+
 def test_stage_profile_samples_come_from_two_rows(spark, sf_small):
     out = jobs.stage_profile(spark, sf_small)
     by_stage = {}
