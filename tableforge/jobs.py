@@ -129,6 +129,18 @@ def expiring_contracts_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.expiring_contracts_by_club(_listings(spark, data_dir), C.DEFAULT_AS_OF)
 
 
+
+def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.load_freshness(_listings(spark, data_dir), C.DEFAULT_AS_OF)
+
+
+def position_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.position_value_bands(_listings(spark, data_dir), C.DEFAULT_AS_OF)
+
+
+def contract_expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.contract_expiry_calendar(_listings(spark, data_dir), C.DEFAULT_AS_OF, months=24)
+
 # --- the listing change log -----------------------------------------------------------------
 
 

@@ -12,10 +12,13 @@ whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableforge import constants as C
+from tableforge.functions.dates import date_literal, utc_date
 from tableforge.functions.rules import id_pattern_regex
 
 LOAD_ATTRIBUTES = ("league", "season", "load_started_at")
@@ -216,3 +219,29 @@ def first_league_oldest_and_newest(listings: DataFrame) -> tuple[str, str]:
         .first()
     )
     return ends["oldest"]["load_id"], ends["newest"]["load_id"]
+
+
+def load_freshness(listings: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per league and season: how many loads it has, its newest load and that load's age at ``as_of``.
+
+    The newest load is the greatest (load_started_at, load_id), as for
+    :func:`current_listings`; ``days_since_newest`` counts calendar days from the
+    UTC day the newest load started to ``as_of``. Two partial aggregates: rows to
+    one row per load, loads to one row per league and season.
+    """
+    per_load = listings.groupBy("load_id").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in LOAD_ATTRIBUTES], F.count(F.lit(1)).alias("records")
+    )
+    per_batch = per_load.groupBy("league", "season").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.max(F.struct("load_started_at", "load_id", "records")).alias("_newest"),
+    )
+    return per_batch.select(
+        "league",
+        "season",
+        F.col("loads").cast("long"),
+        F.col("_newest.load_id").alias("newest_load_id"),
+        F.col("_newest.load_started_at").alias("newest_started_at"),
+        F.col("_newest.records").cast("long").alias("newest_records"),
+        F.datediff(date_literal(as_of), utc_date(F.col("_newest.load_started_at"))).alias("days_since_newest"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tableforge import constants as C
 from tableforge.functions.classify import contract_status, is_available, value_tier
+from tableforge.functions.dates import date_literal
 from tableforge.functions.text import clean_name, strip_white_space
 from tableforge.operators.listings import current_listings
 
@@ -137,3 +138,61 @@ def expiring_contracts_by_club(listings: DataFrame, as_of: dt.date | str = C.DEF
         .groupBy("club")
         .agg(*[F.sum(c).cast("long").alias(c) for c in counts])
     )
+
+
+# Rank accuracy of the approximate quantiles: the returned value's rank is within n / QUANTILE_ACCURACY of the target.
+QUANTILE_ACCURACY = 10_000
+
+
+def position_value_bands(listings: DataFrame, as_of: dt.date | str = C.DEFAULT_AS_OF) -> DataFrame:
+    """Per position and value tier of the current listings: count, median and 90th percentile value.
+
+    The quantiles are approximate (Greenwald-Khanna summaries merged map-side by
+    ``percentile_approx``), so a position holding most listings never sorts its
+    values in one task; they ignore NULL values, NULL when a group has none.
+    """
+    classified = transfer_analysis(current_listings(listings), as_of)
+    bands = classified.groupBy("position", "value_tier").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("market_value_euro").alias("valued"),
+        F.percentile_approx("market_value_euro", [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"),
+    )
+    return bands.select(
+        "position",
+        "value_tier",
+        F.col("listings").cast("long"),
+        F.col("valued").cast("long"),
+        F.col("_q")[0].alias("median_value"),
+        F.col("_q")[1].alias("p90_value"),
+    )
+
+
+def contract_expiry_calendar(
+    listings: DataFrame, as_of: dt.date | str = C.DEFAULT_AS_OF, months: int = 24
+) -> DataFrame:
+    """Current listings whose contract ends within ``months`` of ``as_of``, per club and month of expiry.
+
+    A contract counts when ``as_of <= contract_end_date <= as_of + months``
+    (month ends clamped). The club is compared stripped and NFC-composed, the
+    normalisation running once per distinct club spelling after a first
+    aggregation per spelling and month.
+    """
+    end = F.to_date("contract_end_date")
+    start = date_literal(as_of)
+    current = current_listings(listings).where(end.between(start, F.add_months(start, months)))
+    per_spelling = current.groupBy(
+        strip_white_space("current_club").alias("_club"), F.trunc(end, "month").alias("expiry_month")
+    ).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(is_available("transfer_status")).alias("available"),
+        F.sum("market_value_euro").alias("total_value"),
+    )
+    return (
+        per_spelling.withColumn("club", clean_name("_club"))
+        .groupBy("club", "expiry_month")
+        .agg(
+            F.sum("listings").cast("long").alias("listings"),
+            F.sum("available").cast("long").alias("available"),
+            F.sum("total_value").cast("long").alias("total_value"),
+        )
+    )
