@@ -141,6 +141,10 @@ def position_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.contract_expiry_calendar(_listings(spark, data_dir), C.DEFAULT_AS_OF, months=24)
 
+
+def club_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.club_value_trend(_listings(spark, data_dir))
+
 # --- the listing change log -----------------------------------------------------------------
 
 

@@ -196,3 +196,30 @@ def contract_expiry_calendar(
             F.sum("total_value").cast("long").alias("total_value"),
         )
     )
+
+
+def club_value_trend(listings: DataFrame) -> DataFrame:
+    """Per league, season, club and load: listings, available listings and listed value.
+
+    Shows how a squad's listed value moves from load to load through a season.
+    Retried deliveries are counted once: rows are first made distinct per load,
+    chunk and listing values (a partial aggregate, so copies collapse map-side).
+    The club is compared stripped and NFC-composed, the normalisation running
+    once per distinct spelling after a first aggregation per spelling and load.
+    """
+    load_keys = ["league", "season", "load_id", "load_started_at"]
+    distinct = listings.select(*load_keys, "chunk_no", *C.LISTING_COLUMNS).distinct()
+    per_spelling = distinct.groupBy(*load_keys, strip_white_space("current_club").alias("_club")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(is_available("transfer_status")).alias("available"),
+        F.sum("market_value_euro").alias("total_value"),
+    )
+    return (
+        per_spelling.withColumn("club", clean_name("_club"))
+        .groupBy("league", "season", "club", "load_id", "load_started_at")
+        .agg(
+            F.sum("listings").cast("long").alias("listings"),
+            F.sum("available").cast("long").alias("available"),
+            F.sum("total_value").cast("long").alias("total_value"),
+        )
+    )
