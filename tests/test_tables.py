@@ -19,6 +19,17 @@ def test_chunked_files_hold_between_one_and_chunk_size_rows(spark, sf_mid, tmp_p
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_a_few_rows_in_one_partition_leave_no_empty_file(spark, tmp_path):
+    df = spark.createDataFrame([(i, f"r{i}") for i in range(3)], "a int, b string").coalesce(1)
+    path = tmp_path / "few"
+    assert tables.write_chunked(df, str(path), 2)
+    files = sorted(path.glob("*.parquet"))
+    back = tables.read_back(spark, str(path), df.schema, True)
+    sizes = [r["n"] for r in back.groupBy(F.input_file_name().alias("f")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(files) == len(sizes) and all(1 <= n <= 2 for n in sizes) and sum(sizes) == 3
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_no_rows_no_files(spark, tmp_path):
     empty = spark.createDataFrame([], "a int")
     path = str(tmp_path / "none")
