@@ -42,6 +42,28 @@ def local_session(app_name: str = "tableforge", cores: str = "*", shuffle_partit
     return spark
 
 
+# Target bytes of input per shuffle partition when sizing from the input; adaptive
+# execution coalesces partitions that turn out smaller.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Apply the recommended SQL settings to an existing (cluster) session.
+
+    With ``input_bytes``, the total size of the tables a job reads, the
+    shuffle partition count is sized so each holds about ``PARTITION_BYTES``
+    of input, never fewer than the cluster's cores, unless the session's own
+    configuration already names a count.
+    """
+    for key, value in RECOMMENDED_CONF.items():
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
+    if input_bytes is not None and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        wanted = -(-int(input_bytes) // PARTITION_BYTES)
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(spark.sparkContext.defaultParallelism, wanted)))
+    return spark
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
