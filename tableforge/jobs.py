@@ -145,6 +145,10 @@ def contract_expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def club_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.club_value_trend(_listings(spark, data_dir))
 
+
+def player_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.player_value_history(_listings(spark, data_dir))
+
 # --- the listing change log -----------------------------------------------------------------
 
 

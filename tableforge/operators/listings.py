@@ -245,3 +245,38 @@ def load_freshness(listings: DataFrame, as_of: dt.date | str) -> DataFrame:
         F.col("_newest.records").cast("long").alias("newest_records"),
         F.datediff(date_literal(as_of), utc_date(F.col("_newest.load_started_at"))).alias("days_since_newest"),
     )
+
+
+def player_value_history(listings: DataFrame) -> DataFrame:
+    """Each player's listed value at every load of its league and season where it appears.
+
+    A player is (league, season, current_club, player_name), compared exactly;
+    rows with a NULL club or name are skipped. Retried deliveries count once:
+    rows are made distinct per load, chunk and listing values first. ``value``
+    is the player's market value in the load when it has exactly one distinct
+    non-NULL value there, else NULL; ``previous_value`` is ``value`` at the
+    player's previous appearance in (load_started_at, load_id) order, and
+    ``change`` their difference. Rows are reduced to one per player and load
+    (partial aggregates) before the window, so a player's window holds at most
+    one row per load of its league and season.
+    """
+    player = ["league", "season", "current_club", "player_name"]
+    named = listings.where(F.col("current_club").isNotNull() & F.col("player_name").isNotNull())
+    distinct = named.select("league", "season", "load_id", "load_started_at", "chunk_no", *C.LISTING_COLUMNS).distinct()
+    per_load = distinct.groupBy(*player, "load_id", "load_started_at").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("market_value_euro").alias("_lo"),
+        F.max("market_value_euro").alias("_hi"),
+    )
+    value = F.when(F.col("_lo") == F.col("_hi"), F.col("_hi"))
+    order = Window.partitionBy(*player).orderBy("load_started_at", "load_id")
+    with_value = per_load.withColumn("value", value)
+    return with_value.select(
+        *player,
+        "load_id",
+        "load_started_at",
+        F.col("records").cast("long"),
+        "value",
+        F.lag("value").over(order).alias("previous_value"),
+        (F.col("value") - F.lag("value").over(order)).alias("change"),
+    )
