@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tableforge import constants as C
 from tableforge.functions.dates import date_literal, utc_date
 from tableforge.functions.rules import id_pattern_regex
+from tableforge.operators.joins import measured_side
 
 LOAD_ATTRIBUTES = ("league", "season", "load_started_at")
 
@@ -46,11 +47,12 @@ def newest_loads(listings: DataFrame) -> DataFrame:
 def current_listings(listings: DataFrame) -> DataFrame:
     """Every row of each newest load, retried and late deliveries included.
 
-    A semi-join on load_id against the small newest-load table. Adaptive execution
-    turns it into a broadcast join when that table is small at run time, and
-    splits a skewed load's partitions otherwise.
+    A semi-join on load_id against the newest-load table (one row per league
+    and season), measured once and broadcast under a row bound, so the listings
+    are filtered where they are read rather than shuffled by load.
     """
-    return listings.join(newest_loads(listings).select("load_id"), on="load_id", how="left_semi")
+    newest = measured_side(newest_loads(listings).select("load_id"))
+    return listings.join(newest, on="load_id", how="left_semi")
 
 
 def dedup_listing_records(listings: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ def late_chunk_report(listings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("landed_at")
     )
     return (
-        chunks.join(load_succ, "load_id", "inner")
+        chunks.join(measured_side(load_succ), "load_id", "inner")
         .where(F.col("next_started_at") < F.col("landed_at"))
         .select("load_id", "chunk_no", "rows", "landed_at", "superseded_by")
     )
@@ -180,7 +182,7 @@ def listing_value_drift(listings: DataFrame) -> DataFrame:
     order = Window.partitionBy("league", "season").orderBy(F.desc("load_started_at"), F.desc("load_id"))
     ranked = loads(listings).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= 2)
     rows = listings.where(F.col("current_club").isNotNull() & F.col("player_name").isNotNull()).join(
-        ranked.select("load_id", "_rank"), "load_id", "inner"
+        measured_side(ranked.select("load_id", "_rank")), "load_id", "inner"
     )
     per_load = rows.groupBy("league", "season", "current_club", "player_name", "_rank").agg(
         F.count("market_value_euro").alias("_values"), F.max("market_value_euro").alias("_value")
