@@ -43,10 +43,22 @@ def new_version_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def clustered_by(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with its rows grouped by output folder, ready for a write partitioned by ``partition_by``.
+
+    Written as it comes, every task would open a file in every folder it has
+    rows for: tasks times folders small files. The rebalance hint shuffles rows
+    by their folder columns, and adaptive execution merges small partitions and
+    splits a large one, so each folder gets a few files and a folder holding a
+    third of all rows is still written by many tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_version(df: DataFrame, root: str, table: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new, never-before-used version folder of ``table``; return its path."""
     path = new_version_path(root, table)
-    writer = df.write.mode("errorifexists")
+    writer = clustered_by(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -131,7 +143,8 @@ def table_scan(spark: SparkSession, name: str, columns: Sequence[str] | None = N
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df`` under ``path``; leave all others untouched."""
     (
-        df.write.mode("overwrite")
+        clustered_by(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
