@@ -62,11 +62,16 @@ def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSessi
         if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     if input_bytes is not None and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
-        wanted = -(-int(input_bytes) // PARTITION_BYTES)
-        spark.conf.set("spark.sql.shuffle.partitions", str(max(spark.sparkContext.defaultParallelism, wanted)))
+        count = partitions_for(input_bytes, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", str(count))
     return spark
 
 
+def partitions_for(input_bytes: int, cores: int) -> int:
+    """Shuffle partitions holding about ``PARTITION_BYTES`` of input each, at least one per core."""
+    return max(cores, 1, -(-int(input_bytes) // PARTITION_BYTES))
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
