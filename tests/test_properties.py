@@ -1,5 +1,6 @@
-"""Properties on generated inputs: age parsing against a plain rule, table diff against multiset counts."""
+"""Properties on generated inputs: age parsing and the id pattern against plain rules, table diff against multiset counts."""
 
+import re
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tableforge.functions.text import WHITE_SPACE
 from tableforge.operators.compare import table_diff
+from tableforge.operators.contract import check_pattern
 from tableforge.operators.reshape import parse_years
 
 MAX_LONG = 2**63 - 1
@@ -56,3 +58,20 @@ def test_table_diff_counts_copies_both_ways(spark, expected, actual):
         elif right[row] > left[row]:
             want[("unexpected", *row)] = right[row] - left[row]
     assert got == want
+
+
+ids = st.one_of(
+    st.none(),
+    st.from_regex(r"\APLY[0-9]{8}\Z"),
+    st.text(alphabet="PLYply0123456789\n ٣", max_size=13),
+    st.integers(min_value=0, max_value=10**10).map(lambda n: f"PLY{n:08d}"),
+)
+
+
+@SETTINGS
+@given(st.lists(ids, max_size=20))
+def test_id_pattern_matches_whole_values_only(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "record_id long, id string")
+    flagged = {r["record_id"] for r in check_pattern(df).collect()}
+    want = {i for i, v in enumerate(values) if v is not None and re.fullmatch(r"PLY[0-9]{8}", v) is None}
+    assert flagged == want
