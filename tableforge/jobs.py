@@ -183,6 +183,10 @@ def club_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.club_transfers(_changes(spark, data_dir))
 
 
+
+def availability_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.availability_changes(_changes(spark, data_dir))
+
 def current_state_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the current state of the change log, audit it and publish it when every audit passes.
 

@@ -136,6 +136,34 @@ def club_transfers(changes: DataFrame) -> DataFrame:
     return candidates.where(F.col("from_club") != F.col("to_club"))
 
 
+
+def availability_changes(changes: DataFrame) -> DataFrame:
+    """Transfer status flips: a create or update whose status differs from the previous version's.
+
+    Statuses are compared exactly, both not NULL; a delete breaks the chain, so
+    a listing re-created after a delete starts afresh. ``now_available`` tells
+    whether the listing became available. Versions are linked by the bucketed
+    previous-row lookup, so a listing with a very long history is still split
+    over many tasks.
+    """
+    distinct = dedup_changes(changes)
+    linked = with_neighbour(distinct, "player_id", ORDER, ["op", "transfer_status"], "_prev", "previous")
+    return linked.where(
+        F.col("op").isin(*LIVE_OPS)
+        & F.col("_prev.op").isin(*LIVE_OPS)
+        & F.col("transfer_status").isNotNull()
+        & F.col("_prev.transfer_status").isNotNull()
+        & (F.col("transfer_status") != F.col("_prev.transfer_status"))
+    ).select(
+        "player_id",
+        "lsn",
+        "changed_at",
+        F.col("_prev.transfer_status").alias("from_status"),
+        F.col("transfer_status").alias("to_status"),
+        (F.col("transfer_status") == C.AVAILABLE).alias("now_available"),
+        "market_value_euro",
+    )
+
 def current_state_analysis(changes: DataFrame, as_of: dt.date | str = C.DEFAULT_AS_OF) -> DataFrame:
     """The current listing state classified by value tier, contract status and availability."""
     state = listing_current_state(changes)
