@@ -148,6 +148,10 @@ def club_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.player_value_history(_listings(spark, data_dir))
 
+
+def squad_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.squad_age_profile(_listings(spark, data_dir))
+
 # --- the listing change log -----------------------------------------------------------------
 
 

@@ -223,3 +223,49 @@ def club_value_trend(listings: DataFrame) -> DataFrame:
             F.sum("total_value").cast("long").alias("total_value"),
         )
     )
+
+
+# Age bands of the squad profile: (label, lowest age, highest age), both inclusive.
+AGE_BANDS = (("under_21", None, 20), ("age_21_25", 21, 25), ("age_26_29", 26, 29), ("age_30_plus", 30, None))
+
+
+def squad_age_profile(listings: DataFrame) -> DataFrame:
+    """Per club of the current listings: listings, counts per age band, unknown ages and the median age.
+
+    The median is exact: the lower median (the age at rank ceil(n / 2) among
+    known ages). It is read from a per-club histogram of ages, built with
+    partial aggregation, so no club's rows are ever sorted in one task; a
+    club's histogram has one row per distinct age. The club is compared
+    stripped and NFC-composed, the normalisation running once per spelling.
+    """
+    current = current_listings(listings).select(strip_white_space("current_club").alias("_club"), "age")
+    per_spelling = current.groupBy("_club", "age").agg(F.count(F.lit(1)).alias("n"))
+    histogram = (
+        per_spelling.withColumn("club", clean_name("_club")).groupBy("club", "age").agg(F.sum("n").alias("n"))
+    )
+    known = F.col("age").isNotNull()
+    by_age = Window.partitionBy("club").orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("club")
+    ranked = histogram.select(
+        "club",
+        "age",
+        "n",
+        F.sum(F.when(known, F.col("n"))).over(by_age).alias("_upto"),
+        F.sum(F.when(known, F.col("n"))).over(whole).alias("_known"),
+    )
+
+    def band(lo, hi):
+        cond = known
+        if lo is not None:
+            cond = cond & (F.col("age") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("age") <= hi)
+        return cond
+
+    at_median = known & (F.col("_upto") >= F.ceil(F.col("_known") / 2))
+    return ranked.groupBy("club").agg(
+        F.sum("n").cast("long").alias("listings"),
+        *[F.sum(F.when(band(lo, hi), F.col("n")).otherwise(0)).cast("long").alias(label) for label, lo, hi in AGE_BANDS],
+        F.sum(F.when(~known, F.col("n")).otherwise(0)).cast("long").alias("unknown_age"),
+        F.min(F.when(at_median, F.col("age"))).alias("median_age"),
+    )
