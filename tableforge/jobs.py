@@ -152,6 +152,10 @@ def player_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def squad_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.squad_age_profile(_listings(spark, data_dir))
 
+
+def listing_churn_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.listing_churn_by_load(_listings(spark, data_dir))
+
 # --- the listing change log -----------------------------------------------------------------
 
 

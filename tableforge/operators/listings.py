@@ -282,3 +282,50 @@ def player_value_history(listings: DataFrame) -> DataFrame:
         F.lag("value").over(order).alias("previous_value"),
         (F.col("value") - F.lag("value").over(order)).alias("change"),
     )
+
+
+def listing_churn_by_load(listings: DataFrame) -> DataFrame:
+    """Per league, season and pair of consecutive loads: players added, removed and kept.
+
+    Loads of a league and season follow (load_started_at, load_id) order; the
+    first load has no pair. A player is (current_club, player_name), compared
+    exactly; rows with a NULL club or name are skipped and repeats count once.
+    Each player of a load is sent to two pairs, as the newer side of the pair
+    ending at its load and as the older side of the pair starting there; one
+    aggregate per (pair, player) then tells added, removed or kept, so no two
+    loads are ever joined row by row.
+    """
+    order = Window.partitionBy("league", "season").orderBy("load_started_at", "load_id")
+    pairs = loads(listings).select(
+        "league",
+        "season",
+        F.lag("load_id").over(order).alias("from_load_id"),
+        F.col("load_id").alias("to_load_id"),
+    ).where(F.col("from_load_id").isNotNull())
+    pairs = measured_side(pairs)
+    players = (
+        listings.where(F.col("current_club").isNotNull() & F.col("player_name").isNotNull())
+        .select("load_id", "current_club", "player_name")
+        .distinct()
+    )
+    as_newer = players.join(pairs.select(F.col("to_load_id").alias("load_id"), "to_load_id"), "load_id").select(
+        "to_load_id", "current_club", "player_name", F.lit(False).alias("_older")
+    )
+    as_older = players.join(pairs.select(F.col("from_load_id").alias("load_id"), "to_load_id"), "load_id").select(
+        "to_load_id", "current_club", "player_name", F.lit(True).alias("_older")
+    )
+    per_player = as_newer.unionByName(as_older).groupBy("to_load_id", "current_club", "player_name").agg(
+        F.bool_or("_older").alias("_in_older"), F.bool_or(~F.col("_older")).alias("_in_newer")
+    )
+    counts = per_player.groupBy("to_load_id").agg(
+        F.count_if(F.col("_in_newer") & ~F.col("_in_older")).alias("added"),
+        F.count_if(F.col("_in_older") & ~F.col("_in_newer")).alias("removed"),
+        F.count_if(F.col("_in_older") & F.col("_in_newer")).alias("kept"),
+    )
+    return pairs.join(counts, "to_load_id", "left").select(
+        "league",
+        "season",
+        "from_load_id",
+        "to_load_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("added", "removed", "kept")],
+    )
