@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableforge.llm import archive, languages, mixing, pieces, privacy, quality
+from tableforge.llm import archive, languages, lines, mixing, overlap, pieces, privacy, quality
 from tableforge.llm.common import stored
 from tableforge.session import work_root
 
@@ -62,3 +62,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "document-sizes")
     mix = mixing.mixed(sized, mixing.source_targets(sized, SOURCE_WEIGHTS))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that occur, exactly or but for one edit, earlier in the corpus."""
+    docs = table(spark, data_dir, "documents")
+    return lines.without_repeated_lines(docs).select("doc_id", "n_removed", "text")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 85 percent alike."""
+    return overlap.near_duplicates(table(spark, data_dir, "documents"), words=4, percent=85)
