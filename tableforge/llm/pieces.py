@@ -54,8 +54,9 @@ class PieceCodec:
         for piece in self.ids:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        self.written = {piece: f"{i}," for piece, i in self.ids.items()}
-        self.words: dict[str, str] = {}
+        # Pairs of characters that occur side by side in some piece.
+        self.inner_pairs = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.words: dict[str, tuple[str, str]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -122,45 +123,59 @@ class PieceCodec:
                 length -= 1
         return found
 
-    def _word(self, word: str) -> str:
-        """The ids of a word with its leading spaces, each followed by a comma."""
-        # Runs of spaces tie in score, where only merging itself tells which pieces win.
-        found = self.merged(word) if word.startswith(SPACE * 2) else self.searched(word)
-        try:
-            ids = "".join([self.written[piece] for piece in found])
-        except KeyError:
-            known = [[self.ids[p]] if p in self.ids else [self.id_of_byte[b] for b in p.encode()] for p in found]
-            ids = "".join(f"{i}," for part in known for i in part)
+    def _word(self, word: str) -> tuple[str, str]:
+        """The ids of a word with its leading spaces, each followed by a comma, and what they spell."""
+        for at in range(1, len(word)):
+            if word[at - 1 : at + 1] not in self.inner_pairs:
+                # No piece reaches across, so both parts stand alone; most are known.
+                first, rest = word[:at], word[at:]
+                a, b = self.words.get(first) or self._word(first), self.words.get(rest) or self._part(rest)
+                entry = a[0] + b[0], a[1] + b[1]
+                break
+        else:
+            entry = self._part(word)
+        return self._keep(word, entry)
+
+    def _keep(self, word: str, entry: tuple[str, str]) -> tuple[str, str]:
         if len(self.words) >= RECENT_WORDS:
             self.words.clear()
         if len(word) <= 64:
-            self.words[word] = ids
-        return ids
+            self.words[word] = entry
+        return entry
+
+    def _part(self, part: str) -> tuple[str, str]:
+        # Runs of spaces tie in score, where only merging itself tells which pieces win.
+        found = self.merged(part) if part.startswith(SPACE * 2) else self.searched(part)
+        ids = [i for p in found for i in ([self.ids[p]] if p in self.ids else [self.id_of_byte[b] for b in p.encode()])]
+        return self._keep(part, ("".join([f"{i}," for i in ids]), self._spelled(ids)))
 
-    def written_ids(self, text: str) -> str:
-        """The ids of ``text``, comma-joined."""
+    def _entries(self, text: str) -> list[tuple[str, str]]:
         if not text:
-            return ""
+            return []
         spaced = text.replace(" ", SPACE)
         words = spaced.split(SPACE)
         # Single spaces are the common case; runs of spaces stay with the word that follows them.
         words = [SPACE + w for w in words] if "" not in words else re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + spaced)
         known = self.words.get
-        return "".join([known(w) or self._word(w) for w in words])[:-1]
+        return [known(w) or self._word(w) for w in words]
 
     def encode(self, text: str) -> list[int]:
-        return [int(i) for i in self.written_ids(text).split(",")] if text else []
+        return [int(i) for i in "".join([ids for ids, _ in self._entries(text)]).split(",")[:-1]]
+
+    def _spelled(self, ids: list[int]) -> str:
+        spelled = "".join([self.spelling[i] for i in ids])
+        return spelled.encode(errors="surrogateescape").decode(errors="replace")
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts before a text."""
-        spelled = "".join([self.spelling[i] for i in ids]).removeprefix(" ")
-        return spelled.encode(errors="surrogateescape").decode(errors="replace")
+        return self._spelled(ids).removeprefix(" ")
 
     def digests(self, text: str) -> tuple[int, str, str]:
         """Number of ids, SHA-256 of the comma-joined ids and SHA-256 of their decoding."""
-        written = self.written_ids(text)
-        ids = list(map(int, written.split(","))) if written else []
-        return len(ids), hashlib.sha256(written.encode()).hexdigest(), hashlib.sha256(self.decode(ids).encode()).hexdigest()
+        entries = self._entries(text)
+        ids = "".join([ids for ids, _ in entries])
+        decoded = "".join([spelled for _, spelled in entries]).removeprefix(" ")
+        return ids.count(","), hashlib.sha256(ids[:-1].encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
 
 
 @lru_cache(maxsize=2)
