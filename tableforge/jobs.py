@@ -153,6 +153,10 @@ def squad_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.squad_age_profile(_listings(spark, data_dir))
 
 
+def nation_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.nation_value_summary(_listings(spark, data_dir))
+
+
 def listing_churn_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.listing_churn_by_load(_listings(spark, data_dir))
 
@@ -329,7 +333,7 @@ def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contract.check_structure(_listings(spark, data_dir))
+    return contract.check_structure(landed.read_as_landed(spark, data_dir, "transfer_listings"))
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +406,7 @@ def chunked_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.typed_load(_listings(spark, data_dir), DECLARED_TYPES)
+    return tables.typed_load(landed.read_as_landed(spark, data_dir, "transfer_listings"), DECLARED_TYPES)
 
 
 def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:

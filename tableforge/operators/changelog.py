@@ -67,7 +67,7 @@ def listing_history(changes: DataFrame) -> DataFrame:
     delete closes the version before it and gives no row of its own.
     """
     distinct = dedup_changes(changes)
-    linked = with_neighbour(distinct, "player_id", ORDER, ["changed_at"], "_next", "next")
+    linked = with_neighbour(distinct, "player_id", ORDER, ["changed_at"], "_next", "next", bounds=changes)
     return linked.where(F.col("op").isin(*LIVE_OPS)).select(
         "player_id",
         "lsn",
@@ -118,7 +118,7 @@ def club_transfers(changes: DataFrame) -> DataFrame:
     only sees versions whose clubs differ as text.
     """
     distinct = dedup_changes(changes)
-    linked = with_neighbour(distinct, "player_id", ORDER, ["op", "current_club"], "_prev", "previous")
+    linked = with_neighbour(distinct, "player_id", ORDER, ["op", "current_club"], "_prev", "previous", bounds=changes)
     candidates = linked.where(
         F.col("op").isin(*LIVE_OPS)
         & F.col("_prev.op").isin(*LIVE_OPS)
@@ -147,7 +147,7 @@ def availability_changes(changes: DataFrame) -> DataFrame:
     over many tasks.
     """
     distinct = dedup_changes(changes)
-    linked = with_neighbour(distinct, "player_id", ORDER, ["op", "transfer_status"], "_prev", "previous")
+    linked = with_neighbour(distinct, "player_id", ORDER, ["op", "transfer_status"], "_prev", "previous", bounds=changes)
     return linked.where(
         F.col("op").isin(*LIVE_OPS)
         & F.col("_prev.op").isin(*LIVE_OPS)

@@ -26,8 +26,12 @@ LOAD_ATTRIBUTES = ("league", "season", "load_started_at")
 
 
 def loads(listings: DataFrame) -> DataFrame:
-    """One row per load: load_id, league, season, load_started_at."""
-    return listings.groupBy("load_id").agg(*[F.first(c, ignorenulls=True).alias(c) for c in LOAD_ATTRIBUTES])
+    """One row per load: load_id, league, season, load_started_at.
+
+    The attributes are the same for all rows of a load, so they serve as grouping
+    keys: a hash aggregate, where picking one value of a text column would sort.
+    """
+    return listings.select("load_id", *LOAD_ATTRIBUTES).distinct()
 
 
 def newest_loads(listings: DataFrame) -> DataFrame:
@@ -74,14 +78,12 @@ def load_report(listings: DataFrame) -> DataFrame:
 
     Two-level aggregation: per (load, chunk) first, then per load.
     """
-    per_chunk = listings.groupBy("load_id", "chunk_no").agg(
+    per_chunk = listings.groupBy("load_id", "chunk_no", *LOAD_ATTRIBUTES).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        *[F.first(c, ignorenulls=True).alias(c) for c in LOAD_ATTRIBUTES],
     )
-    return per_chunk.groupBy("load_id").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in LOAD_ATTRIBUTES],
+    return per_chunk.groupBy("load_id", *LOAD_ATTRIBUTES).agg(
         F.sum("rows").alias("records"),
         F.count(F.lit(1)).alias("chunks"),
         F.max("rows").alias("largest_chunk"),
@@ -121,7 +123,7 @@ def late_chunk_report(listings: DataFrame) -> DataFrame:
     load_succ = load_table.join(successors, ["league", "season", "load_started_at"], "inner").select(
         "load_id", "next_started_at", "superseded_by"
     )
-    chunks = listings.groupBy("load_id", "chunk_no").agg(
+    chunks = listings.groupBy("load_id", "chunk_no", *LOAD_ATTRIBUTES).agg(
         F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("landed_at")
     )
     return (
@@ -231,9 +233,7 @@ def load_freshness(listings: DataFrame, as_of: dt.date | str) -> DataFrame:
     UTC day the newest load started to ``as_of``. Two partial aggregates: rows to
     one row per load, loads to one row per league and season.
     """
-    per_load = listings.groupBy("load_id").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in LOAD_ATTRIBUTES], F.count(F.lit(1)).alias("records")
-    )
+    per_load = listings.groupBy("load_id", *LOAD_ATTRIBUTES).agg(F.count(F.lit(1)).alias("records"))
     per_batch = per_load.groupBy("league", "season").agg(
         F.count(F.lit(1)).alias("loads"),
         F.max(F.struct("load_started_at", "load_id", "records")).alias("_newest"),
@@ -249,6 +249,19 @@ def load_freshness(listings: DataFrame, as_of: dt.date | str) -> DataFrame:
     )
 
 
+def nation_value_summary(listings: DataFrame) -> DataFrame:
+    """Per nation of the current listings: listings, available listings and listed value.
+
+    Nations are compared exactly as delivered; NULL is a group of its own. The value
+    is NULL where no listing of a nation has one.
+    """
+    return current_listings(listings).groupBy("nation").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(F.when(F.col("transfer_status") == "available", 1)).alias("available"),
+        F.sum("market_value_euro").cast("long").alias("total_value"),
+    )
+
+
 def player_value_history(listings: DataFrame) -> DataFrame:
     """Each player's listed value at every load of its league and season where it appears.
 

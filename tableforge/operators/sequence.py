@@ -28,6 +28,7 @@ def with_neighbour(
     out: str,
     direction: str = "next",
     segments: int | None = None,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Append ``out``: a struct of ``order`` and ``carry`` columns of the neighbouring row.
 
@@ -36,12 +37,14 @@ def with_neighbour(
     or ``"previous"``; rows without a neighbour get NULL. ``key`` must not be NULL.
     ``segments`` is the number of log-position ranges (default four per shuffle
     partition); it changes only how work is split, never the result.
+    ``bounds`` is a frame with the same range of the first order column that is cheaper
+    to scan than ``df``, such as the raw log that ``df`` was cleaned from.
     """
     if direction not in ("next", "previous"):
         raise ValueError(f"direction must be 'next' or 'previous', not {direction!r}")
     lead_col = order[0]
     segments = segments or 4 * shuffle_partitions(df.sparkSession)
-    lo, hi = df.agg(F.min(lead_col), F.max(lead_col)).first()
+    lo, hi = (df if bounds is None else bounds).agg(F.min(lead_col), F.max(lead_col)).first()
     fields = [*order, *[c for c in carry if c not in order]]
     row = F.struct(*fields)
     if lo is None:

@@ -19,12 +19,17 @@ def latest_season_stats(stats: DataFrame) -> DataFrame:
 
 
 def season_stats_rollup(stats: DataFrame) -> DataFrame:
-    """Per (league, season, team): players and season totals from the latest fetch per player."""
-    latest = latest_season_stats(stats)
+    """Per (league, season, team): players and season totals from the latest fetch per player.
+
+    Equal fetch times are broken as in :func:`latest_season_stats`, whose leading
+    differences lie in ``playing_time``; only the groups that are summed are read.
+    """
+    latest = latest_season_stats(stats.select("key", "playing_time", "performance", "expected", "fetched_at"))
     return latest.groupBy(
         F.col("key.league").alias("league"), F.col("key.season").alias("season"), F.col("key.team").alias("team")
     ).agg(
-        F.countDistinct("key.player").alias("players"),
+        # The latest fetches hold each player of a team once.
+        F.count("key.player").alias("players"),
         F.sum("playing_time.mp").cast("long").alias("matches"),
         F.sum("playing_time.mins").cast("long").alias("minutes"),
         F.sum("performance.gls").cast("long").alias("goals"),

@@ -4,7 +4,7 @@ A refresh rebuilds the analysis table from the current raw listings (newest
 load per league and season), writes it as a new version, runs the six audits
 on the rows it wrote (one scan), and moves readers to the new version only when
 every audit passes. Each run is logged; a run whose raw version, evaluation
-date and parameters match a logged run is skipped, unless it is a restatement.
+date and parameters match the newest logged run is skipped, unless it is a restatement.
 """
 
 from __future__ import annotations
@@ -51,24 +51,31 @@ RUN_SCHEMA = T.StructType(
 
 
 def input_version(df: DataFrame) -> str:
-    """A fingerprint of the files a frame reads. Spark names every written file uniquely,
-    so any new write changes it; only file names reach the driver, never rows."""
-    files = sorted(df.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:20]
+    """A fingerprint of the files a frame reads: their paths, sizes and modification times.
+
+    Landed tables keep their file names when new data arrives, so names alone would
+    hide it. The files are listed and summed up by the executors, without reading any
+    column; one value reaches the driver. ``df`` must be a plain scan of files.
+    """
+    meta = F.col("_metadata")
+    files = df.select(meta["file_path"].alias("path"), meta["file_size"].alias("size"), meta["file_modification_time"].alias("at"))
+    marks = F.xxhash64("path", "size", "at").cast("decimal(38,0)")
+    row = files.distinct().agg(F.count(F.lit(1)).alias("n"), F.sum(marks).alias("marks")).first()
+    return hashlib.sha256(f"{row['n']} {row['marks']}".encode()).hexdigest()[:20]
 
 
 def _logged_run(spark: SparkSession, store: str, table: str, raw_version: str, as_of: str, params: str):
+    """The newest run of ``table`` when it had the same input, date and parameters, else None.
+
+    An older run that matches does not count: readers may see another version since.
+    """
     log = tables.read_log(spark, f"{store}/{RUN_LOG}", RUN_SCHEMA)
     if log is None:
         return None
-    match = log.where(
-        (F.col("table_name") == table)
-        & (F.col("raw_version") == raw_version)
-        & (F.col("as_of") == as_of)
-        & (F.col("params") == params)
-    )
-    newest = match.agg(F.max(F.struct("logged_at", "run_id", "report")).alias("r")).first()["r"]
-    return newest
+    run = F.struct("logged_at", "run_id", "raw_version", "as_of", "params", "report")
+    newest = log.where(F.col("table_name") == table).agg(F.max(run).alias("r")).first()["r"]
+    same = newest and (newest["raw_version"], newest["as_of"], newest["params"]) == (raw_version, as_of, params)
+    return newest if same else None
 
 
 def publish_if_clean(
@@ -126,7 +133,7 @@ def refresh_transfer_analysis(
     """Rebuild, audit and conditionally publish ``staging.transfer_analysis``.
 
     Returns one row per audit with ``published``. When the same raw version,
-    ``as_of`` and parameters were already processed and ``force`` is false,
+    ``as_of`` and parameters were those of the newest run and ``force`` is false,
     nothing is rebuilt and the logged report is returned.
     """
     as_of_text = str(as_of)

@@ -22,6 +22,11 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED[name]).parquet(landed_path(data_dir, name))
 
 
+def read_as_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one landed table with the schema its files have, for checks and conversions."""
+    return spark.read.parquet(landed_path(data_dir, name))
+
+
 def season_stats_scan(spark: SparkSession, path: str, league: str, season: str) -> DataFrame:
     """Landed nested season statistics of one league and one season.
 

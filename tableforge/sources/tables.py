@@ -151,31 +151,35 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+# The subfolder that holds the files of a chunked write.
+CHUNKS = "chunks"
+
+
 def write_chunked(df: DataFrame, path: str, chunk_size: int) -> bool:
     """Write ``df`` as Parquet files of 1..``chunk_size`` rows each; no rows, no files.
 
     ``maxRecordsPerFile`` rolls a task's output to a new file after
     ``chunk_size`` rows, so each task leaves at most one short file. Small
-    chunks make writing files the bulk of the work, so an input read as fewer
-    partitions than the cluster has cores (one small file, say) is first
-    spread round-robin over all cores; a large input is written as it is
-    partitioned, with no shuffle. Returns whether anything was written.
+    chunks make writing files the bulk of the work, so the rows are first dealt
+    evenly over at least as many tasks as the cluster has cores. The files lie in
+    one subfolder: a partitioned write opens a file only for a row, where a plain
+    one leaves an empty file for an empty first task. Returns whether anything
+    was written.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be at least 1")
     if df.isEmpty():
         return False
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    df.write.mode("errorifexists").option("maxRecordsPerFile", chunk_size).parquet(path)
+    dealt = df.repartition(max(cores, df.rdd.getNumPartitions())).withColumn(CHUNKS, F.lit("all"))
+    dealt.write.mode("errorifexists").option("maxRecordsPerFile", chunk_size).partitionBy(CHUNKS).parquet(path)
     return True
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType, written: bool) -> DataFrame:
     if not written:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(f"{path}/{CHUNKS}=all")
 
 
 def typed_load(df: DataFrame, declared: dict[str, str]) -> DataFrame:

@@ -47,7 +47,12 @@ def start_refresh_stream(
 def periodic_refresh_stream(
     spark: SparkSession, landed_path: str, store: str, as_of: dt.date | str = C.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Drain the landed listings once through the stream and return the last refresh's report."""
+    """Drain the landed listings once through the stream and return the last refresh's report.
+
+    A file stream never reads a file name twice. A refresh after the drain picks up
+    files rewritten under their old name, and is skipped when nothing changed.
+    """
     query = start_refresh_stream(spark, landed_path, store, as_of, once=True)
     query.awaitTermination()
+    refresh_transfer_analysis(spark, spark.read.schema(TRANSFER_LISTINGS).parquet(landed_path), store, as_of)
     return last_report(spark, store)

@@ -1,4 +1,3 @@
-import os
 import sys
 from pathlib import Path
 
@@ -6,14 +5,10 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+from helpers import data_root
 from tableforge.session import local_session
 
 
-def data_root() -> Path:
-    """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(app_name="tableforge-tests", cores="4", shuffle_partitions=8)

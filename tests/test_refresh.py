@@ -9,6 +9,7 @@ from tableforge.plans import refresh
 from tableforge.schemas import TRANSFER_LISTINGS
 from tableforge.sources import tables
 from tableforge.sources.landed import read_landed
+from tableforge.streaming.refresh_stream import periodic_refresh_stream
 from tableforge.functions.rules import landed_listing_contract
 from tableforge.functions.rules import breaks_none
 
@@ -53,3 +54,29 @@ def test_failed_audit_keeps_previous_version(spark, sf_mid, tmp_path):
     expired = {r["audit"]: r["violations"] for r in report}["assert_valid_contract_dates"]
     assert expired > 0
     assert spark.read.parquet(good).where(F.col("contract_end_date") < F.lit(dt.date(2023, 1, 1))).count() == 0
+
+
+def test_new_data_under_an_old_file_name_is_rebuilt(spark, sf_mid, tmp_path):
+    raw = _clean_raw(spark, sf_mid, tmp_path)
+    half, whole = raw.where(F.col("record_id") % 2 == 0).coalesce(1), raw.coalesce(1)
+    half.write.parquet(str(tmp_path / "half"))
+    whole.write.parquet(str(tmp_path / "whole"))
+    landed = tmp_path / "landed" / "part-0.parquet"
+    landed.parent.mkdir()
+    store, as_of = str(tmp_path / "store4"), dt.date(2023, 1, 1)
+    for source in ("half", "whole"):
+        landed.write_bytes(next((tmp_path / source).glob("*.parquet")).read_bytes())
+        periodic_refresh_stream(spark, str(landed.parent), store, as_of)
+        assert spark.table(refresh.ANALYSIS_TABLE).count() == spark.read.parquet(str(tmp_path / source)).count()
+    assert _runs(spark, store) == 2
+
+
+def test_refresh_after_a_restatement_publishes_again(spark, sf_mid, tmp_path):
+    raw = _clean_raw(spark, sf_mid, tmp_path)
+    store = str(tmp_path / "store3")
+    first, other = dt.date(2023, 1, 1), dt.date(2022, 1, 1)
+    refresh.refresh_transfer_analysis(spark, raw, store, first)
+    refresh.restate_transfer_analysis(spark, raw, store, other)
+    restated = tables.current_version(spark, store, refresh.ANALYSIS_TABLE)
+    refresh.refresh_transfer_analysis(spark, raw, store, first)
+    assert tables.current_version(spark, store, refresh.ANALYSIS_TABLE) != restated

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tableforge import jobs
 from tableforge.operators.listings import first_league_oldest_and_newest
 from tableforge.sources import tables
 from tableforge.sources.landed import read_landed
@@ -23,13 +24,34 @@ def test_a_few_rows_in_one_partition_leave_no_empty_file(spark, tmp_path):
     df = spark.createDataFrame([(i, f"r{i}") for i in range(3)], "a int, b string").coalesce(1)
     path = tmp_path / "few"
     assert tables.write_chunked(df, str(path), 2)
-    files = sorted(path.glob("*.parquet"))
+    files = sorted(path.rglob("*.parquet"))
     back = tables.read_back(spark, str(path), df.schema, True)
     sizes = [r["n"] for r in back.groupBy(F.input_file_name().alias("f")).agg(F.count(F.lit(1)).alias("n")).collect()]
     assert len(files) == len(sizes) and all(1 <= n <= 2 for n in sizes) and sum(sizes) == 3
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_an_empty_first_partition_leaves_no_empty_file(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 20).where("id >= 20").selectExpr("id", "id * 2 AS twice")
+    path = tmp_path / "late_start"
+    assert tables.write_chunked(rows, str(path), 3)
+    back = tables.read_back(spark, str(path), rows.schema, True)
+    sizes = [r["n"] for r in back.groupBy(F.input_file_name().alias("f")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(list(path.rglob("*.parquet"))) == len(sizes) and max(sizes) <= 3
+    assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_structure_and_types_come_from_the_file(spark, sf_small, tmp_path):
+    landed = read_landed(spark, sf_small, "transfer_listings")
+    changed = landed.drop("nation").withColumns({"age": F.col("age").cast("int"), "agent": F.lit("x"), "contract_end_date": F.col("contract_end_date").cast("string")})
+    changed.write.parquet(str(tmp_path / "transfer_listings.parquet"))
+    problems = {(r["column_name"], r["problem"]) for r in jobs.check_structure(spark, str(tmp_path)).collect()}
+    assert {("nation", "missing"), ("age", "mistyped"), ("agent", "extra"), ("contract_end_date", "mistyped")} <= problems
+    loaded = jobs.typed_load(spark, str(tmp_path))
+    assert dict(loaded.dtypes)["contract_end_date"] == "date"
+    assert loaded.where(F.col("contract_end_date").isNotNull()).count() == landed.where(F.col("contract_end_date").isNotNull()).count()
+
+
 def test_no_rows_no_files(spark, tmp_path):
     empty = spark.createDataFrame([], "a int")
     path = str(tmp_path / "none")
