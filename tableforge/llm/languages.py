@@ -155,7 +155,7 @@ def _columns(per_language: dict[int, tuple[np.ndarray, np.ndarray]], width: int,
 
 def fit_models(rows: pd.DataFrame) -> CharacterModels:
     """Models of the languages in ``rows`` (text, lang); every fifth text only calibrates the score."""
-    rows = rows[[bool(LETTER.search(t)) for t in rows["text"]]].reset_index(drop=True)
+    rows = rows[np.array([bool(LETTER.search(t)) for t in rows["text"]], bool)].reset_index(drop=True)
     languages = sorted(rows["lang"].unique())
     if not languages:
         return CharacterModels([], [], [])
