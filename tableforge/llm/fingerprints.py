@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from tableforge.llm.common import per_text
 
 SLOTS = 64
-EMPTY = "-" * 8
+# Each slot keeps the last 16 bits of its smallest hash: two different ones agree once in 65,536.
+DIGITS = 4
+EMPTY = "-" * DIGITS
 # Words, long ones cut, so that text without spaces has phrases too.
 WORD = re.compile(rb"[^ \t-\r]{1,24}")
 
@@ -38,25 +40,24 @@ def phrases(text: str) -> set[int]:
 
 
 def fingerprint_of(text: str) -> str:
-    """The smallest phrase hash of each slot, eight hex digits each; slots without a phrase hold dashes."""
+    """The smallest phrase hash of each slot, four hex digits each; slots without a phrase hold dashes."""
     found = phrases(text)
     h = np.fromiter(found, np.uint64, len(found))
     for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
         h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
     slots = np.full(SLOTS, 1 << 32, np.uint64)
     np.minimum.at(slots, (h >> np.uint64(58)).astype(np.int64), (h >> np.uint64(20)) & np.uint64(0xFFFFFFFF))
-    digits = slots.astype(">u4").tobytes().hex()
-    return "".join(EMPTY if s == 1 << 32 else digits[8 * i : 8 * i + 8] for i, s in enumerate(slots.tolist()))
+    return "".join([EMPTY if s == 1 << 32 else f"{s & 0xFFFF:04x}" for s in slots.tolist()])
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text column, a string of 512 characters. NULL counts as the empty text."""
+    """The fingerprint of a text column, a string of 256 characters. NULL counts as the empty text."""
     return per_text(text, "print string", lambda texts: [(fingerprint_of(t),) for t in texts])["print"]
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Estimated similarity of two fingerprints, 0 to 1; two empty texts are alike. NULL where either is NULL."""
-    part = lambda c, i: F.substring(c, 8 * i + 1, 8)
+    part = lambda c, i: F.substring(c, DIGITS * i + 1, DIGITS)
     same = sum(((part(left, i) == part(right, i)) & (part(left, i) != EMPTY)).cast("int") for i in range(SLOTS))
     used = sum(((part(left, i) != EMPTY) | (part(right, i) != EMPTY)).cast("int") for i in range(SLOTS))
     return F.when(used == 0, F.lit(1.0)).otherwise(same / used)
