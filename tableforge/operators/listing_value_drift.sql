@@ -5,7 +5,7 @@ WITH loads AS (
     SELECT load_id, row_number() OVER (PARTITION BY league, season ORDER BY load_started_at DESC, load_id DESC) AS rk FROM loads
 ), per AS (
     SELECT t.league, t.season, t.current_club, t.player_name, r.rk,
-           count(t.market_value_euro) AS nv, max(t.market_value_euro) AS v
+           count(DISTINCT t.market_value_euro) AS nv, max(t.market_value_euro) AS v
     FROM transfer_listings t JOIN ranked r USING (load_id)
     WHERE r.rk <= 2 AND t.current_club IS NOT NULL AND t.player_name IS NOT NULL
     GROUP BY ALL

@@ -177,7 +177,8 @@ def listing_value_drift(listings: DataFrame) -> DataFrame:
     """Each player's value at the newest load against the previous load of its league and season.
 
     A player is (league, season, current_club, player_name), compared exactly;
-    only players with exactly one non-NULL value in each of the two loads count.
+    only players with exactly one distinct non-NULL value in each of the two loads
+    count, so a retried delivery changes nothing.
     The two loads are ranked on the small per-load table; rows are then counted
     per player and load with partial aggregation.
     """
@@ -187,16 +188,14 @@ def listing_value_drift(listings: DataFrame) -> DataFrame:
         measured_side(ranked.select("load_id", "_rank")), "load_id", "inner"
     )
     per_load = rows.groupBy("league", "season", "current_club", "player_name", "_rank").agg(
-        F.count("market_value_euro").alias("_values"), F.max("market_value_euro").alias("_value")
+        F.min("market_value_euro").alias("_low"), F.max("market_value_euro").alias("_value")
     )
+    single = F.when(F.col("_low") == F.col("_value"), F.col("_value"))
     both = per_load.groupBy("league", "season", "current_club", "player_name").agg(
-        F.max(F.when((F.col("_rank") == 2) & (F.col("_values") == 1), F.col("_value"))).alias("previous_value"),
-        F.max(F.when((F.col("_rank") == 1) & (F.col("_values") == 1), F.col("_value"))).alias("current_value"),
-        F.count_if(F.col("_values") > 1).alias("_ambiguous"),
+        F.max(F.when(F.col("_rank") == 2, single)).alias("previous_value"),
+        F.max(F.when(F.col("_rank") == 1, single)).alias("current_value"),
     )
-    return both.where(
-        F.col("previous_value").isNotNull() & F.col("current_value").isNotNull() & (F.col("_ambiguous") == 0)
-    ).select(
+    return both.where(F.col("previous_value").isNotNull() & F.col("current_value").isNotNull()).select(
         "league",
         "season",
         "current_club",

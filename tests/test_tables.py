@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableforge import jobs
+from tableforge.functions.rules import breaks_none, landed_listing_contract
+from tableforge.operators.contract import ContractViolation
 from tableforge.operators.listings import first_league_oldest_and_newest
+from tableforge.plans import ingest
 from tableforge.sources import tables
 from tableforge.sources.landed import read_landed
 
@@ -90,3 +93,13 @@ def test_unknown_table_or_column_raises(spark):
     spark.range(3).createOrReplaceGlobalTempView("three")
     with pytest.raises(Exception):
         tables.table_scan(spark, "global_temp.three", ["missing"]).collect()
+
+
+def test_a_load_that_breaks_the_contract_is_stopped(spark, sf_mid, tmp_path):
+    df = read_landed(spark, sf_mid, "transfer_listings")
+    clean = df.where(breaks_none(landed_listing_contract()))
+    root = str(tmp_path / "checked")
+    ingest.load_checked(spark, clean, root, "raw_c", "listings")
+    with pytest.raises(ContractViolation, match="age_range.*id_pattern.*market_value_range"):
+        ingest.load_checked(spark, df, root, "raw_c", "listings")
+    assert tables.table_scan(spark, "raw_c.listings").count() == clean.count()
