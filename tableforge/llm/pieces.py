@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from tableforge.llm.common import per_text, small_batches
 
 SPACE = "▁"
-RECENT_WORDS = 600_000
+# Encodings kept per worker: those of this many recent words, and of as many before them.
+RECENT_WORDS = 180_000
 RECENT_PAIRS = 500_000
 
 
@@ -57,6 +58,7 @@ class PieceCodec:
         # Pairs of characters that occur side by side in some piece.
         self.inner_pairs = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.words: dict[str, tuple[str, str]] = {}
+        self.earlier_words: dict[str, tuple[str, str]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -125,6 +127,8 @@ class PieceCodec:
 
     def _word(self, word: str) -> tuple[str, str]:
         """The ids of a word with its leading spaces, each followed by a comma, and what they spell."""
+        if entry := self.words.get(word) or self.earlier_words.get(word):
+            return self._keep(word, entry)
         for at in range(1, len(word)):
             if word[at - 1 : at + 1] not in self.inner_pairs:
                 # No piece reaches across, so both parts stand alone; most are known.
@@ -138,7 +142,7 @@ class PieceCodec:
 
     def _keep(self, word: str, entry: tuple[str, str]) -> tuple[str, str]:
         if len(self.words) >= RECENT_WORDS:
-            self.words.clear()
+            self.earlier_words, self.words = self.words, {}
         if len(word) <= 64:
             self.words[word] = entry
         return entry
