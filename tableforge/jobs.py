@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableforge import constants as C
-from tableforge.operators import audits, changelog, compare, contract, generate, listings, profile, reshape, stats
-from tableforge.plans import analysis, ingest, refresh
+from tableforge.operators import audits, changelog, compare, contract, generate, listings, market_time, matching, profile, reshape, stats
+from tableforge.operators import exports as export_log
+from tableforge.plans import analysis, exports, ingest, refresh
 from tableforge.session import work_root
 from tableforge.sources import landed, tables
 from tableforge.sources.landed import read_landed
@@ -160,6 +161,15 @@ def nation_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_churn_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.listing_churn_by_load(_listings(spark, data_dir))
 
+
+def listing_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.listing_performance(_listings(spark, data_dir), _stats(spark, data_dir))
+
+
+def listing_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.listing_log_reconciliation(_listings(spark, data_dir), _changes(spark, data_dir))
+
+
 # --- the listing change log -----------------------------------------------------------------
 
 
@@ -199,6 +209,11 @@ def club_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.availability_changes(_changes(spark, data_dir))
 
+
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_time.time_on_market(_changes(spark, data_dir))
+
+
 def current_state_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the current state of the change log, audit it and publish it when every audit passes.
 
@@ -322,6 +337,16 @@ def ingest_transfer_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_publication_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_log.export_publication_log(read_landed(spark, data_dir, "season_exports"))
+
+
+def season_exports_to_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all passing season exports into a new store and publish their audited analysis."""
+    landed_exports = landed.read_as_landed(spark, data_dir, "season_exports")
+    return exports.season_exports_to_analysis(spark, landed_exports, work_root(spark, "season-exports"), C.DEFAULT_AS_OF, C.DEFAULT_SEED)
+
+
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _stats(spark, data_dir)
     flat = reshape.flatten_stats(raw)

@@ -125,9 +125,23 @@ LISTING_CHANGES = T.StructType(
     ]
 )
 
+SEASON_EXPORTS = T.StructType(
+    [
+        T.StructField("row_id", _L),
+        T.StructField("export_id", _S),
+        T.StructField("export_started_at", _TS),
+        T.StructField("landed_at", _TS),
+        T.StructField("chunk_no", _I),
+        *[T.StructField(f, _S) for f in ("league", "season", "team", "player", "nation", "pos", "age")],
+        T.StructField("born", _L),
+        *[T.StructField(f, _L) for f in ("playing_time_mp", "playing_time_mins", "performance_gls", "performance_ast")],
+    ]
+)
+
 LANDED = {
     "player_stats": PLAYER_STATS,
     "player_stats_flat": PLAYER_STATS_FLAT,
     "transfer_listings": TRANSFER_LISTINGS,
     "listing_changes": LISTING_CHANGES,
+    "season_exports": SEASON_EXPORTS,
 }

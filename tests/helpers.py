@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("player_stats", "player_stats_flat", "transfer_listings", "listing_changes")
+TABLES = ("player_stats", "player_stats_flat", "transfer_listings", "listing_changes", "season_exports")
 
 
 def data_root() -> Path:
