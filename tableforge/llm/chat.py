@@ -32,28 +32,28 @@ def unescaped(text: Column) -> Column:
 
 
 def _steps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """For each k the table of messages and their ancestors 2**k steps up; and each message's depth and score to its root."""
-    spark = messages.sparkSession
-    at = stored(
-        messages.select("conv_id", "node", F.col("parent").alias("up"), F.lit(1).cast("long").alias("depth"), F.coalesce(F.col("score"), F.lit(0.0)).alias("total")),
-        "reply-steps",
-    )
-    steps: list[DataFrame] = []
-    while not at.where(F.col("up").isNotNull()).isEmpty():
-        steps.append(at.select("conv_id", "node", "up"))
-        above = at.select("conv_id", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("total").alias("_total"))
-        joined = at.join(above, ["conv_id", "up"], "left")
-        at = stored(
-            joined.select(
+    """For each k the table of messages and their ancestors 2**k steps up; and each message's depth and score to its root.
+
+    Conversations whose messages have all reached their root take no part in further joins.
+    """
+    conversation = Window.partitionBy("conv_id")
+    marked = lambda rows: stored(rows.withColumn("open", F.bool_or(F.col("up").isNotNull()).over(conversation)), "reply-steps")
+    at = marked(messages.select("conv_id", "node", F.col("parent").alias("up"), F.lit(1).cast("long").alias("depth"), F.coalesce(F.col("score"), F.lit(0.0)).alias("total")))
+    steps, reached = [], at.where(~F.col("open"))
+    while not (left := at.where("open")).isEmpty():
+        steps.append(left.select("conv_id", "node", "up"))
+        above = left.select("conv_id", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("total").alias("_total"))
+        at = marked(
+            left.join(above, ["conv_id", "up"], "left").select(
                 "conv_id", "node", F.col("_up").alias("up"),
                 (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
                 (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            ),
-            "reply-steps",
+            )
         )
+        reached = reached.unionByName(at.where(~F.col("open")))
         if len(steps) > 40:
             raise ValueError("a reply is its own ancestor")
-    return steps, at
+    return steps, reached.drop("open")
 
 
 def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
