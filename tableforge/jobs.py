@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableforge import constants as C
 from tableforge.operators import audits, changelog, compare, contract, generate, listings, market_time, matching, profile, reshape, stats
 from tableforge.operators import exports as export_log
-from tableforge.plans import analysis, exports, ingest, refresh
+from tableforge.plans import analysis, exports, incremental, ingest, refresh
 from tableforge.session import work_root
 from tableforge.sources import landed, tables
 from tableforge.sources.landed import read_landed
@@ -235,6 +235,11 @@ def current_state_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(built.schema).parquet(version)
 
 
+def incremental_analysis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the daily batches of the whole change log to a new classified table; return what each batch did."""
+    return incremental.apply_batches(spark, _changes(spark, data_dir), work_root(spark, "incremental-analysis"), C.DEFAULT_AS_OF)
+
+
 # --- season statistics ----------------------------------------------------------------------
 
 DEFAULT_LEAGUE, DEFAULT_SEASON = "ARD-Crown League", "2425"
