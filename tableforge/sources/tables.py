@@ -81,10 +81,30 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType | None = None)
         raise
 
 
+def _point(spark: SparkSession, root: str, paths: dict[str, str], note: str) -> None:
+    at = _now()
+    rows = spark.createDataFrame([(name, path, at, note) for name, path in paths.items()], POINTER_SCHEMA)
+    append_log(rows, f"{root.rstrip('/')}/{POINTERS}")
+
+
 def publish(spark: SparkSession, root: str, table: str, version_path: str, note: str = "") -> None:
     """Point readers of ``table`` at ``version_path``."""
-    row = spark.createDataFrame([(table, version_path, _now(), note)], POINTER_SCHEMA)
-    append_log(row, f"{root.rstrip('/')}/{POINTERS}")
+    _point(spark, root, {table: version_path}, note)
+
+
+def publish_parts(spark: SparkSession, root: str, table: str, parts: dict[str, str], note: str = "") -> None:
+    """Point readers of the named ``parts`` of ``table`` at new paths, all at once; other parts stay."""
+    _point(spark, root, {f"{table}/{part}": path for part, path in parts.items()}, note)
+
+
+def current_parts(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """The path that readers see of each published part of ``table``."""
+    log = read_log(spark, f"{root.rstrip('/')}/{POINTERS}", POINTER_SCHEMA)
+    if log is None:
+        return {}
+    own = log.where(F.col("table_name").startswith(f"{table}/"))
+    newest = own.groupBy("table_name").agg(F.max(F.struct("published_at", "version_path")).alias("p"))
+    return {r["table_name"].removeprefix(f"{table}/"): r["p"]["version_path"] for r in newest.collect()}
 
 
 def current_version(spark: SparkSession, root: str, table: str) -> str | None:

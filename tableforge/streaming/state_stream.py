@@ -7,15 +7,16 @@ overwrite newer state and replaying a batch changes nothing. Deletes stay in
 the stored state as tombstones carrying their lsn, so an older change arriving
 later cannot revive the listing; readers see only live rows.
 
-Parquet has no MERGE, so each batch writes a new version of the state and
-publishes it (see :mod:`tableforge.sources.tables`); the file-stream
-checkpoint records which files are done. A batch that fails before publishing
-is simply replayed.
+Parquet has no MERGE, so the state is split into parts by a hash of the player,
+and each batch writes new versions of the parts it has changes for and publishes
+them together (see :mod:`tableforge.sources.tables`); the other parts stay as they
+are. The file-stream checkpoint records which files are done. A batch that fails
+before publishing is simply replayed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableforge.sources.landed import read_stream
@@ -23,6 +24,8 @@ from tableforge.schemas import AFTER_IMAGE_COLUMNS, LISTING_CHANGES
 from tableforge.sources import tables
 
 STATE_TABLE = "listing_state"
+# Parts of the stored state. A store keeps the number it began with.
+STATE_PARTS = 64
 STATE_FIELDS = ("lsn", "change_id", "op", "changed_at", *AFTER_IMAGE_COLUMNS)
 
 
@@ -47,14 +50,22 @@ def live_rows(state: DataFrame) -> DataFrame:
     )
 
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64("player_id"), F.lit(STATE_PARTS)).cast("int")
+
+
 def start_state_stream(spark: SparkSession, changes_path: str, store: str, once: bool = False, interval: str = "1 minute"):
     """Start merging change files into the stored state; returns the ``StreamingQuery``."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        state = tables.read_current(spark, store, STATE_TABLE)
-        merged = merge_changes(state, batch)
-        version = tables.write_version(merged, store, STATE_TABLE)
-        tables.publish(spark, store, STATE_TABLE, version, note="merge")
+        touched = {r["part"] for r in batch.select(_part().alias("part")).distinct().collect()}
+        if not touched:
+            return
+        stored = tables.current_parts(spark, store, STATE_TABLE)
+        paths = [path for part, path in stored.items() if int(part) in touched]
+        merged = merge_changes(spark.read.parquet(*paths) if paths else None, batch)
+        version = tables.write_version(merged.withColumn("part", _part()), store, STATE_TABLE, ["part"])
+        tables.publish_parts(spark, store, STATE_TABLE, {str(p): f"{version}/part={p}" for p in touched}, note="merge")
 
     stream = read_stream(spark, changes_path, LISTING_CHANGES)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{store}/_checkpoints/state")
@@ -63,11 +74,11 @@ def start_state_stream(spark: SparkSession, changes_path: str, store: str, once:
 
 
 def read_state(spark: SparkSession, store: str) -> DataFrame:
-    state = tables.read_current(spark, store, STATE_TABLE)
-    if state is None:
+    paths = tables.current_parts(spark, store, STATE_TABLE).values()
+    if not paths:
         empty = spark.createDataFrame([], LISTING_CHANGES)
         return live_rows(newest_per_player(empty))
-    return live_rows(state)
+    return live_rows(spark.read.parquet(*paths))
 
 
 def listing_current_state_stream(spark: SparkSession, changes_path: str, store: str) -> DataFrame:
