@@ -11,8 +11,8 @@ Where many lines meet under one key, as with numbered lines of a template, compa
 all of them would not scale. They are matched by exact keys instead: the line without
 one of its characters, which costs a key per character but needs no comparison.
 
-The first occurrence of a line in the corpus stays. Later copies go, and so do lines
-that are alike to a line that occurs earlier.
+The first occurrence of a line in the corpus stays. Later copies go, however short, and
+so do lines that are alike to a line that occurs earlier. Lines without a word stay.
 """
 
 from __future__ import annotations
@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 from tableforge.llm.common import stored
 from tableforge.operators.joins import measured_side
 
-# Shorter lines always stay: they repeat by chance.
+# Shorter lines go only as exact copies: they are alike by chance.
 LEAST_CHARS = 20
 PIECES = 4
 # More lines than this under one key are matched by single characters left out.
 FEW = 64
 
 
-def corpus_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """Lines of at least ``least_chars`` characters: doc_id, pos, line, ``at`` (its place in the corpus) and 128 bits of hash."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.length("line") >= least_chars)
+def corpus_lines(docs: DataFrame) -> DataFrame:
+    """Lines that have a word: doc_id, pos, line, ``at`` (its place in the corpus) and 128 bits of hash."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.col("line").rlike(r"[^ \t-\r]"))
     return lines.select(
         "doc_id", "pos", "line", F.struct("doc_id", "pos").alias("at"),
         F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"),
@@ -91,14 +91,15 @@ def alike_to_earlier(lines: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` with later copies of lines removed from ``text``, and ``n_removed``, the number of lines removed.
 
-    The order of the corpus is that of doc_id and line number. A NULL text stays NULL.
+    The order of the corpus is that of doc_id and line number. Lines of fewer than
+    ``least_chars`` characters go only as exact copies. A NULL text stays NULL.
     Repeated rows of one document lose the same lines. A text that loses all its lines
     is empty. An existing column ``n_removed`` is replaced.
     """
-    lines = corpus_lines(docs, least_chars)
+    lines = corpus_lines(docs)
     copies = lines.groupBy("h", "h2").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     none = F.lit(None).cast(copies.schema["first"].dataType)
-    dropped = copies.select("h", "h2", "first").unionByName(alike_to_earlier(lines).withColumn("first", none))
+    dropped = copies.select("h", "h2", "first").unionByName(alike_to_earlier(lines.where(F.length("line") >= least_chars)).withColumn("first", none))
     gone = lines.select("h", "h2", "at", "doc_id", "pos").join(measured_side(dropped), ["h", "h2"]).where(F.col("first").isNull() | (F.col("at") != F.col("first")))
     places = gone.groupBy("doc_id").agg(F.collect_set("pos").alias("_gone"))
     joined = docs.drop("n_removed").join(measured_side(places), "doc_id", "left")

@@ -98,17 +98,17 @@ def test_repeated_lines_go(spark, monkeypatch, few):
         at = rng.randrange(len(text))
         return rng.choice([text, text[:at] + "x" + text[at + 1 :], text[:at] + text[at + 1 :], text[:at] + "y" + text[at:]])
 
-    texts = ["\n".join(line() for _ in range(rng.randint(1, 5))) for _ in range(80)] + [None, "", "short\nshort"]
+    texts = ["\n".join(line() for _ in range(rng.randint(1, 5))) for _ in range(80)] + [None, "", "short\nshort", "\n \n \nshort\nshorT"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, line string")
     found = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(docs).collect()}
     earlier: list[str] = []
     for i, text in enumerate(texts):
         kept = []
         for part in (text or "").split("\n"):
-            if len(part) < lines.LEAST_CHARS or not any(part == e or _one_edit(part, e) for e in earlier):
+            long = len(part) >= lines.LEAST_CHARS
+            if not part.strip() or not any(part == e or long and len(e) >= lines.LEAST_CHARS and _one_edit(part, e) for e in earlier):
                 kept.append(part)
-            if len(part) >= lines.LEAST_CHARS:
-                earlier.append(part)
+            earlier.append(part)
         assert found[i] == (None if text is None else "\n".join(kept))
 
 
