@@ -65,7 +65,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without lines that occur, exactly or but for one edit, earlier in the corpus."""
+    """Every document without lines that occur, exactly or but for a few edits, earlier in the corpus."""
     docs = table(spark, data_dir, "documents")
     return lines.without_repeated_lines(docs).select("doc_id", "n_removed", "text")
 

@@ -1,15 +1,17 @@
 """Near-duplicate lines across documents, found by exact segments.
 
-Two lines are alike when one edit, a character changed, added or left out, turns one
-into the other. One edit leaves one half of a line intact; the other half is halved
-in turn, so all but a quarter of the line is intact, before and after the edit. Each
-line is therefore indexed under the text around each of its quarters, with its length,
-and also looked up under the quarters that a line one character shorter would have.
-Only lines that meet under such a key are compared, by banded edit distance.
-
-Where many lines meet under one key, as with numbered lines of a template, comparing
-all of them would not scale. They are matched by exact keys instead: the line without
-one of its characters, which costs a key per character but needs no comparison.
+Two lines are alike when a few edits, characters changed, added or left out, turn one
+into the other: one edit for every ten characters of the shorter line, seven at most, so
+a changed word, date or number counts as alike. With fewer edits than segments, half of
+them counted from each end of a line, one end has fewer edits than segments. There, some
+segment is intact and has moved by no more places than there are segments before it. Each
+line is therefore indexed under its segments and looked up under all texts that such
+moves can bring to their places. Segments are as long as the length of the line allows;
+lines are grouped by length for that, and looked up in every group within reach.
+
+Only lines that meet under a key are compared, by counts of a few letters first, then by
+banded edit distance, and each only until one earlier line is found alike. Where many
+lines meet under one key, the comparisons are dealt out in blocks.
 
 The first occurrence of a line in the corpus stays. Later copies go, however short, and
 so do lines that are alike to a line that occurs earlier. Lines without a word stay.
@@ -25,9 +27,12 @@ from tableforge.operators.joins import measured_side
 
 # Shorter lines go only as exact copies: they are alike by chance.
 LEAST_CHARS = 20
-PIECES = 4
-# More lines than this under one key are matched by single characters left out.
+CHARS_PER_EDIT = 10
+MOST_EDITS = 7
+# More lines than this under one key are compared in blocks.
 FEW = 64
+# An edit changes the counts of two of these groups of letters by one at most.
+LETTERS = tuple("etanoihsrdlu")
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -39,67 +44,87 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _keys(line: Column) -> Column:
-    """Keys of a line for an edit in each quarter, by its own length and by the length of a line one shorter."""
-    size = F.length(line)
-
-    def around(piece: int, length: Column) -> Column:
-        cut = lambda n: F.floor(length * n / PIECES).cast("int")
-        return F.xxhash64(length, F.lit(piece), F.substring(line, F.lit(1), cut(piece)), F.right(line, length - cut(piece + 1)))
-
-    return F.array(*[around(piece, length) for length in (size, size - 1) for piece in range(PIECES)])
-
-
-def _meeting(lines: DataFrame) -> DataFrame:
-    """Lines that share a key with a different line: key, h, h2, at, line."""
-    keyed = lines.withColumn("key", F.explode(_keys(F.col("line"))))
-    shared = keyed.groupBy("key").agg(F.min("h").alias("_low"), F.max("h").alias("_high")).where(F.col("_low") != F.col("_high"))
-    found = keyed.join(measured_side(shared.select("key")), "key")
-    return stored(found.groupBy("key", "h", "h2").agg(F.min("at").alias("at"), F.min("line").alias("line")), "line-keys")
-
-
-def _alike_in_crowds(lines: DataFrame) -> DataFrame:
-    """Those of the distinct ``lines`` that are one edit away from an earlier one, by exact keys alone."""
-    place = F.explode(F.sequence(F.lit(1), F.length("line"))).alias("place")
-    left_out = lines.select("h", "h2", "at", "line", place)
-    rest = F.concat(F.substring("line", F.lit(1), F.col("place") - 1), F.right("line", F.length("line") - F.col("place")))
-    left_out = left_out.select("h", "h2", "at", "place", F.xxhash64(rest).alias("rest"), F.xxhash64(F.lit(1), rest).alias("rest2"))
-    # One character changed: equal without the character at the same place. The earliest of them answers for all.
-    changed = left_out.groupBy("place", "rest", "rest2").agg(F.min("at").alias("_at"))
-    later = left_out.join(changed, ["place", "rest", "rest2"]).where(F.col("at") > F.col("_at")).select("h", "h2")
-    # One character more: without it, the longer line is the shorter one.
-    shorter = lines.select(F.col("h").alias("rest"), F.col("h2").alias("rest2"), F.col("at").alias("_at"))
-    pairs = left_out.join(shorter, ["rest", "rest2"])
-    longer = pairs.where(F.col("at") > F.col("_at")).select("h", "h2")
-    short = pairs.where(F.col("at") < F.col("_at")).select(F.col("rest").alias("h"), F.col("rest2").alias("h2"))
-    return later.unionByName(longer).unionByName(short)
-
-
-def alike_to_earlier(lines: DataFrame) -> DataFrame:
-    """The distinct lines (h, h2) that are one edit away from a line with an earlier first occurrence."""
-    met = _meeting(lines)
-    sizes = met.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    few = met.join(sizes.where(F.col("n") <= FEW).select("key"), "key")
-    a, b = few.alias("a"), few.select("key", "line", "at").alias("b")
-    alike = (F.col("a.key") == F.col("b.key")) & (F.col("b.at") < F.col("a.at")) & (F.levenshtein(F.col("a.line"), F.col("b.line"), 1) >= 0)
-    found = a.join(b, alike, "left_semi").select("h", "h2")
-    crowded = met.join(sizes.where(F.col("n") > FEW).select("key"), "key")
-    crowded = crowded.groupBy("h", "h2").agg(F.min("line").alias("line"), F.min("at").alias("at"))
-    return found.unionByName(_alike_in_crowds(crowded)).distinct()
-
-
-def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+def _length_groups(chars_per_edit: int, most_edits: int) -> list[tuple[int, int, int]]:
+    """Groups of line lengths: the least length, the segments at each end and their size."""
+    bounds = [chars_per_edit * n for n in range(1, most_edits + 1)]
+    bounds += [bounds[-1] << n for n in range(1, 31)]
+    ends = [min(n, most_edits) // 2 + 1 for n in range(1, len(bounds) + 1)]
+    return [(least, segments, max(1, least // (2 * segments))) for least, segments in zip(bounds, ends, strict=True)]
+
+
+def _keyed(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
+    """``lines`` once per key; ``own`` marks the keys of a line's own segments, the others are only looked up."""
+    groups = _length_groups(chars_per_edit, most_edits)
+    widest = chars_per_edit * most_edits
+
+    def group(length: Column) -> Column:
+        doublings = F.length(F.bin(F.floor(length / widest))) - 1
+        return F.when(length < widest, F.floor(length / chars_per_edit)).otherwise(most_edits + doublings).cast("int")
+
+    size = F.col("_chars")
+    reach = F.least(F.floor(size / chars_per_edit), F.lit(most_edits)).cast("int")
+    near = F.sequence(F.greatest(group(size - reach), F.lit(1)), F.greatest(group(size + reach), F.lit(1)))
+    placed = lines.withColumn("_chars", F.length("line")).withColumn("_back", F.reverse("line"))
+    placed = placed.withColumn("_own_group", group(size)).withColumn("_group", F.explode(near))
+    of_group = lambda k: F.element_at(F.array(*[F.lit(g[k]) for g in groups]), F.col("_group"))
+    placed = placed.withColumn("_segments", of_group(1)).withColumn("_size", of_group(2))
+    # One row per text to look up, and one short expression for all: a long one would not be compiled.
+    looked_up = [(back, n, move) for back in (False, True) for n in range(most_edits // 2 + 1) for move in range(-n, n + 1)]
+    at = F.explode(F.array(*[F.struct(F.lit(back).alias("back"), F.lit(n).alias("n"), F.lit(move).alias("move")) for back, n, move in looked_up]))
+    placed = placed.withColumn("_at", at).where(F.col("_at.n") < F.col("_segments"))
+    start = F.greatest(F.col("_size") * F.col("_at.n") + F.col("_at.move"), F.lit(0)) + 1
+    text = F.substring(F.when(F.col("_at.back"), F.col("_back")).otherwise(F.col("line")), start, F.col("_size"))
+    own = (F.col("_at.move") == 0) & (F.col("_group") == F.col("_own_group"))
+    return placed.select(*lines.columns, F.xxhash64("_group", "_at.back", "_at.n", text).alias("key"), own.alias("own"))
+
+
+def _meeting(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
+    """Lines under the keys that lead from one line to a segment of another: key, own, h, h2, at, line."""
+    keyed = _keyed(lines, chars_per_edit, most_edits)
+    # Hardly any key repeats, so they are dealt out before they are grouped.
+    shared = keyed.select("key", "own", "h").repartition("key").groupBy("key").agg(F.min("h").alias("_low"), F.max("h").alias("_high"), F.max("own").alias("_own"))
+    shared = measured_side(shared.where(F.col("_own") & (F.col("_low") != F.col("_high"))).select("key"))
+    return stored(keyed.join(shared, "key").select("key", "own", "h", "h2", "at", "line"), "line-keys")
+
+
+def alike_to_earlier(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, most_edits: int = MOST_EDITS) -> DataFrame:
+    """Those of the distinct ``lines`` (h, h2) that are alike to one with an earlier place ``at``.
+
+    Alike are lines with at most one edit for every ``chars_per_edit`` characters of the
+    shorter one, and at most ``most_edits``. The keys of a line grow with the square of
+    ``most_edits``.
+    """
+    met = _meeting(lines, chars_per_edit, most_edits)
+    blocks = F.ceil(F.sqrt(F.count(F.lit(1)) / FEW)).cast("int")
+    crowded = measured_side(met.groupBy("key").agg(blocks.alias("blocks")).where(F.col("blocks") > 1))
+    counts = [(F.length("line") - F.length(F.translate("line", c, ""))).alias(f"n_{c}") for c in LETTERS]
+    met = met.join(crowded, "key", "left").select("key", "own", "h", "h2", "at", "line", F.coalesce("blocks", F.lit(1)).alias("blocks"), F.length("line").alias("size"), *counts)
+    a = met.withColumn("block", F.pmod("h2", "blocks").cast("int")).alias("a")
+    b = met.where("own").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("b")
+    edits = F.least(F.floor(F.least("a.size", "b.size") / chars_per_edit), F.lit(most_edits))
+    apart = sum(F.abs(F.col(f"a.n_{c}") - F.col(f"b.n_{c}")) for c in LETTERS)
+    possible = (F.col("b.at") < F.col("a.at")) & (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (apart <= 2 * edits)
+    alike = possible & F.levenshtein(F.col("a.line"), F.col("b.line"), most_edits).between(0, edits)
+    same = (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block"))
+    return a.join(b, same & alike, "left_semi").select("h", "h2").distinct()
+
+
+def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, chars_per_edit: int = CHARS_PER_EDIT, most_edits: int = MOST_EDITS) -> DataFrame:
     """``docs`` with later copies of lines removed from ``text``, and ``n_removed``, the number of lines removed.
 
     The order of the corpus is that of doc_id and line number. Lines of fewer than
-    ``least_chars`` characters go only as exact copies. A NULL text stays NULL.
-    Repeated rows of one document lose the same lines. A text that loses all its lines
-    is empty. An existing column ``n_removed`` is replaced.
+    ``least_chars`` characters go only as exact copies; for the others, see
+    ``alike_to_earlier``. A NULL text stays NULL. Repeated rows of one document lose the
+    same lines. A text that loses all its lines is empty. An existing column
+    ``n_removed`` is replaced.
     """
     lines = corpus_lines(docs)
     copies = lines.groupBy("h", "h2").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    copies = measured_side(copies.select("h", "h2", "first"))
+    firsts = lines.where(F.length("line") >= least_chars).join(copies, ["h", "h2"], "left").where(F.col("first").isNull() | (F.col("at") == F.col("first")))
+    alike = alike_to_earlier(firsts.select("h", "h2", "at", "line"), chars_per_edit, most_edits)
     none = F.lit(None).cast(copies.schema["first"].dataType)
-    dropped = copies.select("h", "h2", "first").unionByName(alike_to_earlier(lines.where(F.length("line") >= least_chars)).withColumn("first", none))
+    dropped = copies.unionByName(alike.withColumn("first", none))
     gone = lines.select("h", "h2", "at", "doc_id", "pos").join(measured_side(dropped), ["h", "h2"]).where(F.col("first").isNull() | (F.col("at") != F.col("first")))
     places = gone.groupBy("doc_id").agg(F.collect_set("pos").alias("_gone"))
     joined = docs.drop("n_removed").join(measured_side(places), "doc_id", "left")

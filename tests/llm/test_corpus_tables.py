@@ -79,39 +79,57 @@ def test_mix_reaches_capped_targets(spark):
     assert mixing.mixed(docs.limit(0), mixing.source_targets(docs.limit(0), (5,))).count() == 0
 
 
-def _one_edit(a, b):
-    if abs(len(a) - len(b)) > 1:
-        return False
-    i = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return a[i + 1 :] == b[i + 1 :] or a[i + 1 :] == b[i:] or a[i:] == b[i + 1 :]
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
 
 
 @pytest.mark.parametrize("few", [lines.FEW, 1])
-def test_repeated_lines_go(spark, monkeypatch, few):
-    """With few = 1 every key is crowded, so the exact keys do all the work."""
+@pytest.mark.parametrize("most", [1, lines.MOST_EDITS])
+def test_repeated_lines_go(spark, monkeypatch, few, most):
+    """With few = 1 every key is crowded, so all comparisons are dealt out in blocks."""
     monkeypatch.setattr(lines, "FEW", few)
     rng = random.Random(few)
-    base = ["".join(rng.choices("abcd ", k=rng.randint(18, 26))) for _ in range(25)]
+    base = ["".join(rng.choices("abcd ", k=rng.choice([rng.randint(18, 26), rng.randint(27, 130)]))) for _ in range(25)]
 
     def line():
         text = rng.choice(base)
-        at = rng.randrange(len(text))
-        return rng.choice([text, text[:at] + "x" + text[at + 1 :], text[:at] + text[at + 1 :], text[:at] + "y" + text[at:]])
+        for _ in range(rng.choice([0, 1, 1, rng.randint(2, 8)])):
+            at = rng.randrange(len(text))
+            text = rng.choice([text[:at] + "x" + text[at + 1 :], text[:at] + text[at + 1 :], text[:at] + "y" + text[at:]])
+        return text
 
     texts = ["\n".join(line() for _ in range(rng.randint(1, 5))) for _ in range(80)] + [None, "", "short\nshort", "\n \n \nshort\nshorT"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, line string")
-    found = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(docs).collect()}
+    found = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(docs, most_edits=most).collect()}
     earlier: list[str] = []
+
+    def alike(a, b):
+        least = min(len(a), len(b))
+        return a == b or least >= lines.LEAST_CHARS and _edits(a, b) <= min(least // 10, most)
+
     for i, text in enumerate(texts):
         kept = []
         for part in (text or "").split("\n"):
-            long = len(part) >= lines.LEAST_CHARS
-            if not part.strip() or not any(part == e or long and len(e) >= lines.LEAST_CHARS and _one_edit(part, e) for e in earlier):
+            if not part.strip() or not any(alike(part, e) for e in earlier):
                 kept.append(part)
             earlier.append(part)
         assert found[i] == (None if text is None else "\n".join(kept))
 
 
+def test_lines_with_a_changed_word_or_date_go(spark):
+    """The lines are made up for the test."""
+    first = "The library opens on 12 March 2021 for all members and their guests."
+    texts = [first, first.replace("12 March", "27 March"), first.replace("members", "readers"), first.replace("The library opens", "Nobody ever sang")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = lines.without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [first, "", "", texts[3]]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in clusters.components(links).collect()}
