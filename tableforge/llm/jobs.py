@@ -7,21 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableforge.llm import archive, languages, lines, mixing, overlap, pieces, privacy, quality
+from tableforge.llm import archive, languages, lines, merges, mixing, overlap, pieces, privacy, quality
 from tableforge.llm.common import stored
 from tableforge.session import work_root
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def vocabulary_file() -> str:
-    """The subword vocabulary in the folder that TOKENIZER_DIR names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_file(name: str = VOCABULARY) -> str:
+    """A subword vocabulary in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.token_digests(table(spark, data_dir, "documents"), vocabulary_file())
 
 
+def document_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as ``document_tokens`` for a vocabulary of lower-case words."""
+    return merges.token_digests(table(spark, data_dir, "documents"), vocabulary_file(WORD_VOCABULARY))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     docs = table(spark, data_dir, "documents")
