@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableforge import constants as C
 from tableforge.operators import audits, changelog, compare, contract, generate, listings, market_time, matching, profile, reshape, stats
 from tableforge.operators import exports as export_log
-from tableforge.plans import analysis, exports, incremental, ingest, refresh
+from tableforge.plans import analysis, daily, exports, incremental, ingest, refresh
 from tableforge.session import work_root
 from tableforge.sources import landed, tables
 from tableforge.sources.landed import read_landed
@@ -407,6 +407,14 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract.clean_listings(_listings(spark, data_dir))
 
 
+# --- tables kept current -------------------------------------------------------------------------
+
+
+def analysis_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the classified analysis through every day from the first load to the last."""
+    return daily.advance(spark, _listings(spark, data_dir), work_root(spark, "daily-analysis"))
+
+
 # --- profiles and comparison ------------------------------------------------------------------
 
 
