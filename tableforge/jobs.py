@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableforge import constants as C
 from tableforge.operators import audits, changelog, compare, contract, generate, listings, market_time, matching, profile, reshape, stats
 from tableforge.operators import exports as export_log
-from tableforge.plans import analysis, daily, exports, incremental, ingest, refresh
+from tableforge.plans import analysis, daily, exports, incremental, ingest, refresh, trends
 from tableforge.session import work_root
 from tableforge.sources import landed, tables
 from tableforge.sources.landed import read_landed
@@ -415,6 +415,11 @@ def analysis_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.advance(spark, _listings(spark, data_dir), work_root(spark, "daily-analysis"))
 
 
+def league_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a profile of every load, then build each league's three-month trend from the profiles."""
+    return trends.market_trend(trends.store_profiles(spark, _listings(spark, data_dir), work_root(spark, "market-trend")))
+
+
 # --- profiles and comparison ------------------------------------------------------------------
 
 
