@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableforge import constants as C
 from tableforge.operators import audits, changelog, compare, contract, generate, listings, market_time, matching, profile, reshape, stats
 from tableforge.operators import exports as export_log
-from tableforge.plans import analysis, daily, exports, incremental, ingest, refresh, trends
+from tableforge.plans import analysis, daily, exports, incremental, ingest, market_copy, refresh, registry, retention, trends
 from tableforge.session import work_root
 from tableforge.sources import landed, tables
 from tableforge.sources.landed import read_landed
@@ -420,6 +420,31 @@ def league_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.market_trend(trends.store_profiles(spark, _listings(spark, data_dir), work_root(spark, "market-trend")))
 
 
+DELTA_FROM, DELTA_TO = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+
+
+def market_state_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a stored copy of the market from January to February 2025 and return what had to change."""
+    changes = read_landed(spark, data_dir, "listing_changes")
+    return market_copy.synchronised(spark, changes, work_root(spark, "market-copy"), DELTA_FROM, DELTA_TO)
+
+
+def player_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the players of all season exports in a new registry."""
+    store = work_root(spark, "player-registry")
+    registry.register(spark, read_landed(spark, data_dir, "season_exports"), store)
+    return registry.read_registry(spark, store)
+
+
+CLEANUP_AT = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def export_version_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all exports published by March 2025 as versions and remove those that no reader can still be using."""
+    exported = read_landed(spark, data_dir, "season_exports")
+    return retention.export_version_cleanup(spark, exported, work_root(spark, "export-versions"), CLEANUP_AT)
+
+
 # --- profiles and comparison ------------------------------------------------------------------
 
 

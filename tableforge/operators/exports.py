@@ -7,6 +7,8 @@ newer export has started. An export with any row that breaks a rule is rejected
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from tableforge.operators.reshape import parse_years
 EXPORT_KEYS = ("league", "season", "export_id")
 
 
-def export_report(exports: DataFrame) -> DataFrame:
+def export_report(exports: DataFrame, required: Sequence[str] = ("team", "player", "pos", "nation", "age")) -> DataFrame:
     """One row per export: its start, completion, rows, and rows that break each rule.
 
-    ``not_null`` counts rows without a team, player, position, nation or readable age,
+    ``not_null`` counts rows without one of the ``required`` columns or a readable age,
     ``age_range`` rows whose age is outside the contract's bounds.
     """
     rows = exports.withColumn("age", parse_years(F.col("age")))
@@ -28,7 +30,7 @@ def export_report(exports: DataFrame) -> DataFrame:
         F.min("export_started_at").alias("started_at"),
         F.max("landed_at").alias("completed_at"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(any_null(["team", "player", "pos", "nation", "age"])).alias("not_null"),
+        F.count_if(any_null(required)).alias("not_null"),
         F.count_if(outside("age", C.AGE_MIN, C.AGE_MAX)).alias("age_range"),
     )
 
@@ -49,7 +51,7 @@ def export_publication_log(exports: DataFrame) -> DataFrame:
     age = F.struct("started_at", "export_id")
     live = F.max(F.when(passes(), age)).over(landed.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     outcome = F.when(~passes(), "rejected").when(F.col("_live") > age, "superseded").otherwise("published")
-    return export_report(exports).withColumn("_live", live).select(
+    return export_report(exports, ("pos", "nation", "age")).withColumn("_live", live).select(
         *EXPORT_KEYS, "started_at", "completed_at", "rows", "not_null", "age_range",
         outcome.alias("outcome"),
         F.col("_live.export_id").alias("live_export_id"),
