@@ -20,7 +20,7 @@ from tableforge.plans import analysis, daily, exports, incremental, ingest, mark
 from tableforge.session import work_root
 from tableforge.sources import landed, tables
 from tableforge.sources.landed import read_landed
-from tableforge.streaming import refresh_stream, state_stream
+from tableforge.streaming import refresh_stream, release_stream, state_stream
 
 DEFAULT_STATE_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -529,3 +529,8 @@ def periodic_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_current_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = work_root(spark, "state-stream")
     return state_stream.listing_current_state_stream(spark, landed.landed_path(data_dir, "listing_changes"), store)
+
+
+def load_release_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = work_root(spark, "release-stream")
+    return release_stream.load_release_stream(spark, landed.landed_path(data_dir, "transfer_listings"), store)
