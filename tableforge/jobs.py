@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tableforge import constants as C
 from tableforge.operators import audits, changelog, compare, contract, generate, listings, market_time, matching, profile, reshape, stats
 from tableforge.operators import exports as export_log
-from tableforge.plans import analysis, daily, exports, incremental, ingest, market_copy, refresh, registry, retention, trends
+from tableforge.plans import analysis, daily, exports, incremental, ingest, market_copy, refresh, registry, retention, timeline, trends
 from tableforge.session import work_root
-from tableforge.sources import landed, tables
+from tableforge.sources import landed, skipping, tables
 from tableforge.sources.landed import read_landed
 from tableforge.streaming import refresh_stream, release_stream, state_stream
 
@@ -445,6 +445,12 @@ def export_version_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.export_version_cleanup(spark, exported, work_root(spark, "export-versions"), CLEANUP_AT)
 
 
+def player_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the timeline of all players and read it back whole; :func:`tableforge.plans.timeline.look_up` reads one player."""
+    sources = [read_landed(spark, data_dir, name) for name in ("transfer_listings", "listing_changes", "season_exports", "player_stats")]
+    return skipping.read_rows(spark, timeline.store_timeline(timeline.player_timeline(*sources), work_root(spark, "player-timeline")))
+
+
 # --- profiles and comparison ------------------------------------------------------------------
 
 

@@ -68,3 +68,22 @@ def with_neighbour(
         .withColumn(out, F.coalesce("_inner", "_adjacent"))
         .drop("_seg", "_inner", "_adjacent")
     )
+
+
+def with_last_known(df: DataFrame, key: str, order: Sequence[str], column: str, out: str, segments: int | None = None) -> DataFrame:
+    """Append ``out``: ``column``, or where it is NULL, that of the nearest earlier row of ``key`` that has one.
+
+    ``order`` is as for :func:`with_neighbour`, and keys are cut into segments in the same
+    way, so the longest history is still filled in by many tasks.
+    """
+    segments = segments or 4 * shuffle_partitions(df.sparkSession)
+    low, high = df.agg(F.min(order[0]), F.max(order[0])).first()
+    width = max(1, ((high or 0) - (low or 0)) // segments + 1)
+    parted = df.withColumn("_seg", F.expr(f"(`{order[0]}` - ({low or 0})) div {width}"))
+    inside = Window.partitionBy(key, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parted = parted.withColumn("_inner", F.last(column, ignorenulls=True).over(inside))
+    known = F.max(F.when(F.col(column).isNotNull(), F.struct(*order, column)))
+    ends = parted.groupBy(key, "_seg").agg(known.alias("_end"))
+    earlier = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select(key, "_seg", F.last("_end", ignorenulls=True).over(earlier)[column].alias("_before"))
+    return parted.join(before, [key, "_seg"]).withColumn(out, F.coalesce("_inner", "_before")).drop("_seg", "_inner", "_before")
