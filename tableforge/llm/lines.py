@@ -2,14 +2,15 @@
 
 Two lines are alike when a few edits, characters changed, added or left out, turn one
 into the other: one edit for every ten characters of the shorter line, seven at most, so
-a changed word, date or number counts as alike. With fewer edits than segments, half of
-them counted from each end of a line, one end has fewer edits than segments. There, some
-segment is intact and has moved by no more places than there are segments before it. Each
-line is therefore indexed under its segments and looked up under all texts that such
-moves can bring to their places. Segments are as long as the length of the line allows;
-lines are grouped by length for that, and looked up in every group within reach.
-
-Only lines that meet under a key are compared, by counts of a few letters first, then by
+a changed word, date or number counts as alike. A line is cut into one segment more than
+it may have edits, half of them counted from each end. One end then has fewer edits than
+segments, and there some segment is intact and has moved by no more places than there are
+segments before it. Each line is therefore indexed under its segments, and the longer line
+of a pair is looked up under all texts that such moves can bring to their places. Segments
+are as long as the shorter line allows; lines are grouped by length for that.
+
+Hardly any of these keys leads from one line to another. So the keys alone are counted
+first, and only lines under keys that do are compared: by counts of a few letters, then by
 banded edit distance, and each only until one earlier line is found alike. Where many
 lines meet under one key, the comparisons are dealt out in blocks.
 
@@ -31,6 +32,8 @@ CHARS_PER_EDIT = 10
 MOST_EDITS = 7
 # More lines than this under one key are compared in blocks.
 FEW = 64
+# Keys that lead to other lines are sent to every worker up to this number, 8 bytes each.
+MOST_SHARED_KEYS = 4_000_000
 # An edit changes the counts of two of these groups of letters by one at most.
 LETTERS = tuple("etanoihsrdlu")
 
@@ -44,47 +47,61 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _length_groups(chars_per_edit: int, most_edits: int) -> list[tuple[int, int, int]]:
-    """Groups of line lengths: the least length, the segments at each end and their size."""
-    bounds = [chars_per_edit * n for n in range(1, most_edits + 1)]
-    bounds += [bounds[-1] << n for n in range(1, 31)]
-    ends = [min(n, most_edits) // 2 + 1 for n in range(1, len(bounds) + 1)]
-    return [(least, segments, max(1, least // (2 * segments))) for least, segments in zip(bounds, ends, strict=True)]
+def _length_groups(chars_per_edit: int, most_edits: int) -> list[tuple[int, int, int, int]]:
+    """Groups of line lengths: the least length, the segments from the left and from the right, and their size.
 
+    Lines with fewer than the most edits are grouped by their edits, longer ones so that
+    four groups double the length.
+    """
+    widest = chars_per_edit * most_edits
+    steps = range(_step(widest), _step(1 << 31))
+    bounds = [(chars_per_edit * n, n) for n in range(1, most_edits)] + [(max(widest, (step % 4 + 4) << (step // 4)), most_edits) for step in steps]
+    return [(least, edits // 2 + 1, (edits + 1) // 2, max(1, least // (edits + 1))) for least, edits in bounds]
 
-def _keyed(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
-    """``lines`` once per key; ``own`` marks the keys of a line's own segments, the others are only looked up."""
-    groups = _length_groups(chars_per_edit, most_edits)
+
+def _step(length: int) -> int:
+    """Four times the doublings of a length from 4 on, and the quarter between them."""
+    doublings = max(length, 4).bit_length() - 3
+    return 4 * doublings + (max(length, 4) >> doublings) - 4
+
+
+def _group(length: str, chars_per_edit: int, most_edits: int) -> Column:
+    """The place, from 1, of a length in ``_length_groups``."""
     widest = chars_per_edit * most_edits
+    doublings = f"(length(bin(greatest({length}, 4))) - 3)"
+    step = f"4 * {doublings} + shiftright(greatest({length}, 4), {doublings}) - 4"
+    return F.expr(f"cast(greatest(if({length} < {widest}, floor({length} / {chars_per_edit}), {step} - {_step(widest)} + {most_edits}), 1) as int)")
 
-    def group(length: Column) -> Column:
-        doublings = F.length(F.bin(F.floor(length / widest))) - 1
-        return F.when(length < widest, F.floor(length / chars_per_edit)).otherwise(most_edits + doublings).cast("int")
 
-    size = F.col("_chars")
-    reach = F.least(F.floor(size / chars_per_edit), F.lit(most_edits)).cast("int")
-    near = F.sequence(F.greatest(group(size - reach), F.lit(1)), F.greatest(group(size + reach), F.lit(1)))
-    placed = lines.withColumn("_chars", F.length("line")).withColumn("_back", F.reverse("line"))
-    placed = placed.withColumn("_own_group", group(size)).withColumn("_group", F.explode(near))
+def _keyed(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
+    """``lines`` once per key; ``own`` marks the keys of a line's own segments, the others are only looked up."""
+    reach = f"least(floor(_chars / {chars_per_edit}), {most_edits})"
+    placed = lines.withColumn("_chars", F.length("line")).withColumn("_least", F.expr(f"cast(_chars - {reach} as int)"))
+    placed = placed.withColumn("_own", _group("_chars", chars_per_edit, most_edits))
+    placed = placed.withColumn("_group", F.explode(F.sequence(_group("_least", chars_per_edit, most_edits), "_own")))
+    groups = _length_groups(chars_per_edit, most_edits)
     of_group = lambda k: F.element_at(F.array(*[F.lit(g[k]) for g in groups]), F.col("_group"))
-    placed = placed.withColumn("_segments", of_group(1)).withColumn("_size", of_group(2))
+    placed = placed.withColumns({"_left": of_group(1), "_right": of_group(2), "_size": of_group(3)})
     # One row per text to look up, and one short expression for all: a long one would not be compiled.
     looked_up = [(back, n, move) for back in (False, True) for n in range(most_edits // 2 + 1) for move in range(-n, n + 1)]
     at = F.explode(F.array(*[F.struct(F.lit(back).alias("back"), F.lit(n).alias("n"), F.lit(move).alias("move")) for back, n, move in looked_up]))
-    placed = placed.withColumn("_at", at).where(F.col("_at.n") < F.col("_segments"))
-    start = F.greatest(F.col("_size") * F.col("_at.n") + F.col("_at.move"), F.lit(0)) + 1
-    text = F.substring(F.when(F.col("_at.back"), F.col("_back")).otherwise(F.col("line")), start, F.col("_size"))
-    own = (F.col("_at.move") == 0) & (F.col("_group") == F.col("_own_group"))
-    return placed.select(*lines.columns, F.xxhash64("_group", "_at.back", "_at.n", text).alias("key"), own.alias("own"))
+    placed = placed.withColumn("_at", at).where(F.col("_at.n") < F.when(F.col("_at.back"), F.col("_right")).otherwise(F.col("_left")))
+    start = F.when(F.col("_at.back"), F.col("_chars") - F.col("_size") * (F.col("_at.n") + 1)).otherwise(F.col("_size") * F.col("_at.n")) + F.col("_at.move")
+    placed = placed.withColumn("_start", start).where((F.col("_start") >= 0) & (F.col("_start") + F.col("_size") <= F.col("_chars")))
+    own = (F.col("_at.move") == 0) & (F.col("_group") == F.col("_own"))
+    key = F.xxhash64("_group", "_at.back", "_at.n", F.substring("line", F.col("_start") + 1, F.col("_size")))
+    return placed.select(*lines.columns, key.alias("key"), own.alias("own"))
 
 
 def _meeting(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
     """Lines under the keys that lead from one line to a segment of another: key, own, h, h2, at, line."""
     keyed = _keyed(lines, chars_per_edit, most_edits)
-    # Hardly any key repeats, so they are dealt out before they are grouped.
-    shared = keyed.select("key", "own", "h").repartition("key").groupBy("key").agg(F.min("h").alias("_low"), F.max("h").alias("_high"), F.max("own").alias("_own"))
-    shared = measured_side(shared.where(F.col("_own") & (F.col("_low") != F.col("_high"))).select("key"))
-    return stored(keyed.join(shared, "key").select("key", "own", "h", "h2", "at", "line"), "line-keys")
+    # One number a row: the last bit tells an own key. Hardly any key repeats, so they are dealt out before they are grouped.
+    marked = keyed.select((F.shiftleft("key", 1) + F.col("own").cast("int")).alias("k"))
+    dealt = marked.repartition(F.shiftright("k", 1)).groupBy(F.shiftright("k", 1).alias("_key")).agg(F.count(F.lit(1)).alias("n"), F.max(F.col("k") % 2 != 0).alias("own"))
+    shared = measured_side(dealt.where(F.col("own") & (F.col("n") > 1)).select("_key"), MOST_SHARED_KEYS)
+    met = keyed.withColumn("_key", F.shiftright(F.shiftleft("key", 1), 1)).join(shared, "_key")
+    return stored(met.select(F.col("_key").alias("key"), "own", "h", "h2", "at", "line"), "line-keys")
 
 
 def alike_to_earlier(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, most_edits: int = MOST_EDITS) -> DataFrame:
@@ -100,10 +117,12 @@ def alike_to_earlier(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, mos
     counts = [(F.length("line") - F.length(F.translate("line", c, ""))).alias(f"n_{c}") for c in LETTERS]
     met = met.join(crowded, "key", "left").select("key", "own", "h", "h2", "at", "line", F.coalesce("blocks", F.lit(1)).alias("blocks"), F.length("line").alias("size"), *counts)
     a = met.withColumn("block", F.pmod("h2", "blocks").cast("int")).alias("a")
-    b = met.where("own").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("b")
+    b = met.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("b")
     edits = F.least(F.floor(F.least("a.size", "b.size") / chars_per_edit), F.lit(most_edits))
     apart = sum(F.abs(F.col(f"a.n_{c}") - F.col(f"b.n_{c}")) for c in LETTERS)
-    possible = (F.col("b.at") < F.col("a.at")) & (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (apart <= 2 * edits)
+    # The longer line of a pair is looked up, whichever comes first.
+    led = F.col("a.own") | F.col("b.own")
+    possible = led & (F.col("b.at") < F.col("a.at")) & (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (apart <= 2 * edits)
     alike = possible & F.levenshtein(F.col("a.line"), F.col("b.line"), most_edits).between(0, edits)
     same = (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block"))
     return a.join(b, same & alike, "left_semi").select("h", "h2").distinct()
@@ -126,9 +145,14 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, char
     none = F.lit(None).cast(copies.schema["first"].dataType)
     dropped = copies.unionByName(alike.withColumn("first", none))
     gone = lines.select("h", "h2", "at", "doc_id", "pos").join(measured_side(dropped), ["h", "h2"]).where(F.col("first").isNull() | (F.col("at") != F.col("first")))
-    places = gone.groupBy("doc_id").agg(F.collect_set("pos").alias("_gone"))
-    joined = docs.drop("n_removed").join(measured_side(places), "doc_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, pos: ~F.array_contains("_gone", pos))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
-    return joined.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
+    places = measured_side(gone.groupBy("doc_id").agg(F.collect_set("pos").alias("gone")))
+    joined = docs.drop("n_removed").select("doc_id", F.struct([c for c in docs.columns if c != "n_removed"]).alias("row")).join(places, "doc_id", "left")
+    parts = F.split("row.text", "\n")
+    # Every position in order, with whether its line stays, so that long texts take no longer per line than short ones.
+    stays = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
+    marked = lambda positions, keep: F.transform(positions, lambda pos: F.struct(pos.alias("pos"), F.lit(keep).alias("keep")))
+    marks = F.array_sort(F.concat(marked(stays, True), marked(F.col("gone"), False)))
+    kept = F.filter(F.arrays_zip(parts.alias("line"), marks.alias("mark")), lambda part: part["mark"]["keep"])
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(kept, lambda part: part["line"]), "\n"))
+    columns = [text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed"]
+    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
