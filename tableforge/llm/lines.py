@@ -10,9 +10,10 @@ of a pair is looked up under all texts that such moves can bring to their places
 are as long as the shorter line allows; lines are grouped by length for that.
 
 Hardly any of these keys leads from one line to another. So the keys alone are counted
-first, and only lines under keys that do are compared: by counts of a few letters, then by
-banded edit distance, and each only until one earlier line is found alike. Where many
-lines meet under one key, the comparisons are dealt out in blocks.
+first, and only lines under keys that do are compared: by counts of a few letters, without
+their texts, then, under keys where that leaves a pair, by banded edit distance. Each line
+is compared only until one earlier line is found alike. Where many lines meet under one
+key, the comparisons are dealt out in blocks.
 
 The first occurrence of a line in the corpus stays. Later copies go, however short, and
 so do lines that are alike to a line that occurs earlier. Lines without a word stay.
@@ -20,6 +21,8 @@ so do lines that are alike to a line that occurs earlier. Lines without a word s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +37,8 @@ MOST_EDITS = 7
 FEW = 64
 # Keys that lead to other lines are sent to every worker up to this number, 8 bytes each.
 MOST_SHARED_KEYS = 4_000_000
-# An edit changes the counts of two of these groups of letters by one at most.
-LETTERS = tuple("etanoihsrdlu")
+# An edit changes the counts of two of these letters by one at most. Seven bits each fill a long.
+LETTERS = "etanoihsr"
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -94,14 +97,38 @@ def _keyed(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
 
 
 def _meeting(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
-    """Lines under the keys that lead from one line to a segment of another: key, own, h, h2, at, line."""
+    """Lines under the keys that lead from one line to a segment of another: key, own, h, h2, at, size, letters, line."""
     keyed = _keyed(lines, chars_per_edit, most_edits)
     # One number a row: the last bit tells an own key. Hardly any key repeats, so they are dealt out before they are grouped.
     marked = keyed.select((F.shiftleft("key", 1) + F.col("own").cast("int")).alias("k"))
     dealt = marked.repartition(F.shiftright("k", 1)).groupBy(F.shiftright("k", 1).alias("_key")).agg(F.count(F.lit(1)).alias("n"), F.max(F.col("k") % 2 != 0).alias("own"))
     shared = measured_side(dealt.where(F.col("own") & (F.col("n") > 1)).select("_key"), MOST_SHARED_KEYS)
     met = keyed.withColumn("_key", F.shiftright(F.shiftleft("key", 1), 1)).join(shared, "_key")
-    return stored(met.select(F.col("_key").alias("key"), "own", "h", "h2", "at", "line"), "line-keys")
+    return stored(met.select(F.col("_key").alias("key"), "own", "h", "h2", "at", F.length("line").alias("size"), _letters().alias("letters"), "line"), "line-keys")
+
+
+def _letters() -> Column:
+    """How often each of ``LETTERS`` occurs in a line, up to 127."""
+    count = lambda c: F.least(F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit(c), F.lit(""))), F.lit(127)).cast("long")
+    return sum((F.shiftleft(count(c), 7 * n) for n, c in enumerate(LETTERS)), F.lit(0).cast("long"))
+
+
+def _paired(met: DataFrame, columns: list[str], alike: Callable[[Column], Column]) -> DataFrame:
+    """The rows of ``met`` with an earlier line under the same key, of a fitting size and letters, for which ``alike`` holds.
+
+    ``alike`` gets the most edits that the pair may have and names the lines' columns by ``a.`` and ``b.``.
+    """
+    met = met.select("key", "own", "h2", "at", "blocks", "size", "letters", *columns)
+    a = met.withColumn("block", F.pmod("h2", "blocks").cast("int")).alias("a")
+    b = met.drop("h2").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("b")
+    of = lambda side, n: F.shiftright(F.col(f"{side}.letters"), 7 * n).bitwiseAND(F.lit(127))
+    apart = sum(F.abs(of("a", n) - of("b", n)) for n in range(len(LETTERS)))
+    edits = F.least("a.edits", "b.edits")
+    # The longer line of a pair is looked up, whichever comes first.
+    led = (F.col("a.own") | F.col("b.own")) & (F.col("b.at") < F.col("a.at"))
+    possible = led & (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (apart <= 2 * edits)
+    same = (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block"))
+    return a.join(b, same & possible & alike(edits), "left_semi")
 
 
 def alike_to_earlier(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, most_edits: int = MOST_EDITS) -> DataFrame:
@@ -114,18 +141,11 @@ def alike_to_earlier(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, mos
     met = _meeting(lines, chars_per_edit, most_edits)
     blocks = F.ceil(F.sqrt(F.count(F.lit(1)) / FEW)).cast("int")
     crowded = measured_side(met.groupBy("key").agg(blocks.alias("blocks")).where(F.col("blocks") > 1))
-    counts = [(F.length("line") - F.length(F.translate("line", c, ""))).alias(f"n_{c}") for c in LETTERS]
-    met = met.join(crowded, "key", "left").select("key", "own", "h", "h2", "at", "line", F.coalesce("blocks", F.lit(1)).alias("blocks"), F.length("line").alias("size"), *counts)
-    a = met.withColumn("block", F.pmod("h2", "blocks").cast("int")).alias("a")
-    b = met.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("b")
-    edits = F.least(F.floor(F.least("a.size", "b.size") / chars_per_edit), F.lit(most_edits))
-    apart = sum(F.abs(F.col(f"a.n_{c}") - F.col(f"b.n_{c}")) for c in LETTERS)
-    # The longer line of a pair is looked up, whichever comes first.
-    led = F.col("a.own") | F.col("b.own")
-    possible = led & (F.col("b.at") < F.col("a.at")) & (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (apart <= 2 * edits)
-    alike = possible & F.levenshtein(F.col("a.line"), F.col("b.line"), most_edits).between(0, edits)
-    same = (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block"))
-    return a.join(b, same & alike, "left_semi").select("h", "h2").distinct()
+    edits = F.least(F.floor(F.col("size") / chars_per_edit), F.lit(most_edits)).cast("int")
+    met = met.join(crowded, "key", "left").withColumns({"blocks": F.coalesce("blocks", F.lit(1)), "edits": edits})
+    left = measured_side(_paired(met, ["edits"], lambda _: F.lit(True)).select("key").distinct())
+    distance = lambda most: F.levenshtein(F.col("a.line"), F.col("b.line"), most_edits).between(0, most)
+    return _paired(met.join(left, "key", "left_semi"), ["edits", "h", "line"], distance).select("h", "h2").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, chars_per_edit: int = CHARS_PER_EDIT, most_edits: int = MOST_EDITS) -> DataFrame:
