@@ -28,6 +28,7 @@ FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in range(1, ORDE
 FIT_TEXTS = 300
 RECENT_WORDS = 400_000
 UNKNOWN = "und"
+# Letters, and number signs such as one half, which only `isalpha` tells apart.
 LETTER = re.compile(r"[^\W\d_]")
 # Scores under this mark a text as written in none of the learned languages.
 LEAST_SCORE = 0.5
@@ -50,6 +51,10 @@ def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, ends
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER.finditer(text))
+
+
 def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
     """The rows of ``values`` at ``wanted`` in the sorted ``keys``."""
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -108,7 +113,7 @@ class CharacterModels:
         lead = _lead(entropies)
         score = 1 / (1 + np.exp(-np.clip(slope * lead + offset, -30, 30)))
         return [
-            (self.languages[b], float(s)) if LETTER.search(t) else (UNKNOWN, 0.0)
+            (self.languages[b], float(s)) if has_letter(t) else (UNKNOWN, 0.0)
             for t, b, s in zip(texts, best.tolist(), score, strict=True)
         ]
 
@@ -155,7 +160,7 @@ def _columns(per_language: dict[int, tuple[np.ndarray, np.ndarray]], width: int,
 
 def fit_models(rows: pd.DataFrame) -> CharacterModels:
     """Models of the languages in ``rows`` (text, lang); every fifth text only calibrates the score."""
-    rows = rows[np.array([bool(LETTER.search(t)) for t in rows["text"]], bool)].reset_index(drop=True)
+    rows = rows[np.array([has_letter(t) for t in rows["text"]], bool)].reset_index(drop=True)
     languages = sorted(rows["lang"].unique())
     if not languages:
         return CharacterModels([], [], [])

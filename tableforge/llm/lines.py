@@ -144,7 +144,8 @@ def alike_to_earlier(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, mos
     edits = F.least(F.floor(F.col("size") / chars_per_edit), F.lit(most_edits)).cast("int")
     met = met.join(crowded, "key", "left").withColumns({"blocks": F.coalesce("blocks", F.lit(1)), "edits": edits})
     left = measured_side(_paired(met, ["edits"], lambda _: F.lit(True)).select("key").distinct())
-    distance = lambda most: F.levenshtein(F.col("a.line"), F.col("b.line"), most_edits).between(0, most)
+    # Lines further apart give -1, which becomes the largest remainder; so the distance is computed once.
+    distance = lambda most: F.pmod(F.levenshtein(F.col("a.line"), F.col("b.line"), most_edits), F.lit(most_edits + 2)) <= most
     return _paired(met.join(left, "key", "left_semi"), ["edits", "h", "line"], distance).select("h", "h2").distinct()
 
 

@@ -119,6 +119,8 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in held)
     odd = {r["doc_id"]: r["lang_pred"] for r in languages.identify(_docs(spark, ODD), models).collect()}
     assert [odd[i] for i in (0, 1, 2, 3, 8)] == ["und"] * 5 and odd[7] in syllables
+    signs = languages.identify(_docs(spark, ["½ ² 12", "①", "½ ka lo mi tu"]), models).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in signs] == ["und", "und", "xa"]
     nothing = languages.fit_models(languages.training_rows(docs.limit(0)))
     assert languages.identify(docs.limit(3), nothing).where("lang_pred = 'und'").count() == 3
 
