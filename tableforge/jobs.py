@@ -396,11 +396,10 @@ def validate_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the listings into clean and quarantined lanes in one write; return the quarantined rows."""
-    path = f"{work_root(spark, 'quarantine')}/listings"
-    contract.split_to_lanes(_listings(spark, data_dir), path)
-    lanes = spark.read.parquet(path)
-    return lanes.where(F.col("lane") == "quarantine").select("record_id", "load_id", "rules")
+    """Write clean and quarantined listings to a table each; return the quarantined rows."""
+    store = work_root(spark, "quarantine")
+    contract.split_clean(_listings(spark, data_dir), f"{store}/clean", f"{store}/quarantine")
+    return spark.read.parquet(f"{store}/quarantine").select("record_id", "load_id", "rules")
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
