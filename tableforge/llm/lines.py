@@ -9,11 +9,12 @@ segments before it. Each line is therefore indexed under its segments, and the l
 of a pair is looked up under all texts that such moves can bring to their places. Segments
 are as long as the shorter line allows; lines are grouped by length for that.
 
-Hardly any of these keys leads from one line to another. So the keys alone are counted
-first, and only lines under keys that do are compared: by counts of a few letters, without
-their texts, then, under keys where that leaves a pair, by banded edit distance. Each line
-is compared only until one earlier line is found alike. Where many lines meet under one
-key, the comparisons are dealt out in blocks.
+Hardly any of these keys leads from one line to another, so keys travel packed, with a hash
+of their line only. Lines under keys that do lead further are compared by counts of a few
+letters, without their texts, then by edit distance: first with the earliest line under
+each key, which settles most, then with all earlier ones. Where many lines meet under one
+key, the comparisons are dealt out in blocks. Keys and distances are computed on arrays of
+whole batches, which takes a fraction of the time of the same steps row by row.
 
 The first occurrence of a line in the corpus stays. Later copies go, however short, and
 so do lines that are alike to a line that occurs earlier. Lines without a word stay.
@@ -21,11 +22,14 @@ so do lines that are alike to a line that occurs earlier. Lines without a word s
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableforge.llm import edits
 from tableforge.llm.common import stored
 from tableforge.operators.joins import measured_side
 
@@ -35,8 +39,10 @@ CHARS_PER_EDIT = 10
 MOST_EDITS = 7
 # More lines than this under one key are compared in blocks.
 FEW = 64
-# Keys that lead to other lines are sent to every worker up to this number, 8 bytes each.
-MOST_SHARED_KEYS = 4_000_000
+# The keys of about this many lines, some 35 a line, are brought together in one task.
+LINES_PER_PART = 50_000
+# A key under which a batch has more lines than this never brings them all to one part.
+MANY = 64
 # An edit changes the counts of two of these letters by one at most. Seven bits each fill a long.
 LETTERS = "etanoihsr"
 
@@ -68,43 +74,93 @@ def _step(length: int) -> int:
     return 4 * doublings + (max(length, 4) >> doublings) - 4
 
 
-def _group(length: str, chars_per_edit: int, most_edits: int) -> Column:
-    """The place, from 1, of a length in ``_length_groups``."""
-    widest = chars_per_edit * most_edits
-    doublings = f"(length(bin(greatest({length}, 4))) - 3)"
-    step = f"4 * {doublings} + shiftright(greatest({length}, 4), {doublings}) - 4"
-    return F.expr(f"cast(greatest(if({length} < {widest}, floor({length} / {chars_per_edit}), {step} - {_step(widest)} + {most_edits}), 1) as int)")
-
-
-def _keyed(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
-    """``lines`` once per key; ``own`` marks the keys of a line's own segments, the others are only looked up."""
-    reach = f"least(floor(_chars / {chars_per_edit}), {most_edits})"
-    placed = lines.withColumn("_chars", F.length("line")).withColumn("_least", F.expr(f"cast(_chars - {reach} as int)"))
-    placed = placed.withColumn("_own", _group("_chars", chars_per_edit, most_edits))
-    placed = placed.withColumn("_group", F.explode(F.sequence(_group("_least", chars_per_edit, most_edits), "_own")))
-    groups = _length_groups(chars_per_edit, most_edits)
-    of_group = lambda k: F.element_at(F.array(*[F.lit(g[k]) for g in groups]), F.col("_group"))
-    placed = placed.withColumns({"_left": of_group(1), "_right": of_group(2), "_size": of_group(3)})
-    # One row per text to look up, and one short expression for all: a long one would not be compiled.
-    looked_up = [(back, n, move) for back in (False, True) for n in range(most_edits // 2 + 1) for move in range(-n, n + 1)]
-    at = F.explode(F.array(*[F.struct(F.lit(back).alias("back"), F.lit(n).alias("n"), F.lit(move).alias("move")) for back, n, move in looked_up]))
-    placed = placed.withColumn("_at", at).where(F.col("_at.n") < F.when(F.col("_at.back"), F.col("_right")).otherwise(F.col("_left")))
-    start = F.when(F.col("_at.back"), F.col("_chars") - F.col("_size") * (F.col("_at.n") + 1)).otherwise(F.col("_size") * F.col("_at.n")) + F.col("_at.move")
-    placed = placed.withColumn("_start", start).where((F.col("_start") >= 0) & (F.col("_start") + F.col("_size") <= F.col("_chars")))
-    own = (F.col("_at.move") == 0) & (F.col("_group") == F.col("_own"))
-    key = F.xxhash64("_group", "_at.back", "_at.n", F.substring("line", F.col("_start") + 1, F.col("_size")))
-    return placed.select(*lines.columns, key.alias("key"), own.alias("own"))
-
-
-def _meeting(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
-    """Lines under the keys that lead from one line to a segment of another: key, own, h, h2, at, size, letters, line."""
-    keyed = _keyed(lines, chars_per_edit, most_edits)
-    # One number a row: the last bit tells an own key. Hardly any key repeats, so they are dealt out before they are grouped.
-    marked = keyed.select((F.shiftleft("key", 1) + F.col("own").cast("int")).alias("k"))
-    dealt = marked.repartition(F.shiftright("k", 1)).groupBy(F.shiftright("k", 1).alias("_key")).agg(F.count(F.lit(1)).alias("n"), F.max(F.col("k") % 2 != 0).alias("own"))
-    shared = measured_side(dealt.where(F.col("own") & (F.col("n") > 1)).select("_key"), MOST_SHARED_KEYS)
-    met = keyed.withColumn("_key", F.shiftright(F.shiftleft("key", 1), 1)).join(shared, "_key")
-    return stored(met.select(F.col("_key").alias("key"), "own", "h", "h2", "at", F.length("line").alias("size"), _letters().alias("letters"), "line"), "line-keys")
+def _batch_keys(lines: pd.Series, chars_per_edit: int, most_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All keys of a batch of lines, whether each is of a line's own segment or only looked up, and its line's row."""
+    codes, sizes = edits.code_points(lines)
+    starts = np.cumsum(sizes) - sizes
+    spans = edits.Spans(codes)
+    least, left, right, size_of = np.array(_length_groups(chars_per_edit, most_edits), np.int64).T
+    place = lambda length: np.maximum(np.searchsorted(least, length, side="right") - 1, 0)
+    own_group, lowest = place(sizes), place(sizes - np.minimum(sizes // chars_per_edit, most_edits))
+    found = []
+    for below in range(int((own_group - lowest).max(initial=-1)) + 1):
+        group = own_group - below
+        size = size_of[group]
+        for back, n in ((back, n) for back in (0, 1) for n in range(most_edits // 2 + 1)):
+            used = (group >= lowest) & (n < (right if back else left)[group])
+            at = sizes - size * (n + 1) if back else size * n
+            salt = edits.mixed((group * 64 + 2 * n + back + 1).astype(np.uint64))
+            for move in range(-n, n + 1):
+                rows = np.flatnonzero(used & (at + move >= 0) & (at + move + size <= sizes))
+                keys = edits.mixed(spans(starts[rows] + at[rows] + move, size[rows]) ^ salt[rows])
+                found.append((keys, np.full(len(rows), move == 0 and below == 0), rows))
+    if not found:
+        return np.array([], np.uint64), np.array([], bool), np.array([], np.int64)
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
+def _runs(keys: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted keys: where each run of equal ones begins, and whether it leads from one line to a segment of another."""
+    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.array([], np.int64)
+    if not len(keys):
+        return begins, np.array([], bool)
+    return begins, (np.diff(np.append(begins, len(keys))) > 1) & np.logical_or.reduceat(own, begins)
+
+
+def _packed(batches: Iterator[pd.DataFrame], parts: int, chars_per_edit: int, most_edits: int) -> Iterator[pd.DataFrame]:
+    """The keys of each batch by part, 5 bytes each, with the hashes of their lines.
+
+    A key that leads from one line to another within the batch, or has many lines there, is settled
+    at once: its lines go to parts of their own (``spread``, from 1), and only one of them to the
+    key's part. So a frequent key brings no more than ``MANY`` lines a batch to its part.
+    """
+    for batch in edits.gathered(batches, "line"):
+        keys, own, rows = _batch_keys(batch["line"], chars_per_edit, most_edits)
+        if not len(keys):
+            continue
+        part = (keys >> np.uint64(40)) % np.uint64(parts)
+        keys = (part << np.uint64(40)) | (keys & np.uint64((1 << 40) - 2)) | own.astype(np.uint64)
+        # Own keys first among equal ones.
+        order = np.argsort(keys ^ np.uint64(1))
+        keys, lines = keys[order], batch["h"].to_numpy(np.int64)[rows[order]]
+        begins, leads = _runs(keys >> np.uint64(1), (keys & np.uint64(1)).astype(bool))
+        counts = np.diff(np.append(begins, len(keys)))
+        settled = np.repeat(leads | (counts > MANY), counts)
+        home = ~settled
+        home[begins] = True
+        spread = 1 + int(edits.mixed(lines[:1].astype(np.uint64))[0] % np.uint64(parts))
+        out = []
+        for chosen, where in ((home, 0), (settled, spread)):
+            some, of = keys[chosen], lines[chosen]
+            cuts = np.searchsorted(some >> np.uint64(40), np.arange(parts + 1))
+            narrow = some.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+            out += [(p, where, narrow[a:b].tobytes(), of[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+        yield pd.DataFrame(out, columns=["part", "spread", "keys", "lines"])
+
+
+def _led(part: pd.DataFrame) -> pd.DataFrame:
+    """The lines of one part under keys that lead from one line to another."""
+    narrow = np.frombuffer(b"".join(part["keys"]), np.uint8).reshape(-1, 5)
+    wide = np.zeros((len(narrow), 8), np.uint8)
+    wide[:, :5] = narrow
+    keys, lines = wide.view("<u8")[:, 0], np.frombuffer(b"".join(part["lines"]), np.int64)
+    if not part["spread"].iloc[0]:
+        order = np.argsort(keys)
+        keys, lines = keys[order], lines[order]
+        begins, leads = _runs(keys >> np.uint64(1), (keys & np.uint64(1)).astype(bool))
+        chosen = np.repeat(leads, np.diff(np.append(begins, len(keys))))
+        keys, lines = keys[chosen], lines[chosen]
+    key = (keys >> np.uint64(1)).astype(np.int64) + (int(part["part"].iloc[0]) << 39)
+    return pd.DataFrame({"key": key, "own": (keys & np.uint64(1)).astype(bool), "h": lines})
+
+
+def _meeting(lines: DataFrame, n_lines: int, chars_per_edit: int, most_edits: int) -> DataFrame:
+    """Lines (h) under the keys that lead from one line to a segment of another: key, own, h."""
+    parts = max(1, n_lines // LINES_PER_PART)
+    packed = lines.select("h", "line").mapInPandas(
+        lambda batches: _packed(batches, parts, chars_per_edit, most_edits), "part int, spread int, keys binary, lines binary"
+    )
+    return packed.groupBy("part", "spread").applyInPandas(_led, "key long, own boolean, h long")
 
 
 def _letters() -> Column:
@@ -113,40 +169,54 @@ def _letters() -> Column:
     return sum((F.shiftleft(count(c), 7 * n) for n, c in enumerate(LETTERS)), F.lit(0).cast("long"))
 
 
-def _paired(met: DataFrame, columns: list[str], alike: Callable[[Column], Column]) -> DataFrame:
-    """The rows of ``met`` with an earlier line under the same key, of a fitting size and letters, for which ``alike`` holds.
-
-    ``alike`` gets the most edits that the pair may have and names the lines' columns by ``a.`` and ``b.``.
-    """
-    met = met.select("key", "own", "h2", "at", "blocks", "size", "letters", *columns)
-    a = met.withColumn("block", F.pmod("h2", "blocks").cast("int")).alias("a")
-    b = met.drop("h2").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("b")
+def _possible() -> Column:
+    """Whether line ``b`` comes before line ``a``, one of their keys is an own one, and their sizes and letters allow few enough edits."""
     of = lambda side, n: F.shiftright(F.col(f"{side}.letters"), 7 * n).bitwiseAND(F.lit(127))
     apart = sum(F.abs(of("a", n) - of("b", n)) for n in range(len(LETTERS)))
-    edits = F.least("a.edits", "b.edits")
+    most = F.least("a.edits", "b.edits")
     # The longer line of a pair is looked up, whichever comes first.
     led = (F.col("a.own") | F.col("b.own")) & (F.col("b.at") < F.col("a.at"))
-    possible = led & (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (apart <= 2 * edits)
-    same = (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block"))
-    return a.join(b, same & possible & alike(edits), "left_semi")
+    return led & (F.abs(F.col("a.size") - F.col("b.size")) <= most) & (apart <= 2 * most)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines (h, h2) of ``pairs`` (h, other) whose distance to the other, earlier line is small enough."""
+    one = texts.select("h", "h2", "at", "line", "edits")
+    other = texts.select(F.col("h").alias("other"), F.col("at").alias("other_at"), F.col("line").alias("other_line"), F.col("edits").alias("other_edits"))
+    both = pairs.join(one, "h").join(other, "other").where(F.col("other_at") < F.col("at"))
+    both = both.select("h", "h2", "line", "other_line", F.least("edits", "other_edits").alias("most"))
+
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in edits.gathered(batches, "line"):
+            if len(batch):
+                yield batch.loc[edits.within(batch["line"], batch["other_line"], batch["most"].to_numpy()), ["h", "h2"]]
+
+    return both.mapInPandas(close, "h long, h2 long").distinct()
 
 
-def alike_to_earlier(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, most_edits: int = MOST_EDITS) -> DataFrame:
-    """Those of the distinct ``lines`` (h, h2) that are alike to one with an earlier place ``at``.
+def alike_to_earlier(lines: DataFrame, n_lines: int, chars_per_edit: int = CHARS_PER_EDIT, most_edits: int = MOST_EDITS) -> DataFrame:
+    """Those of the distinct ``lines`` (h, h2, at, line) that are alike to one with an earlier place ``at``.
 
     Alike are lines with at most one edit for every ``chars_per_edit`` characters of the
-    shorter one, and at most ``most_edits``. The keys of a line grow with the square of
-    ``most_edits``.
+    shorter one, and at most ``most_edits``, which is under 32. The keys of a line grow with
+    the square of ``most_edits``. ``n_lines``, about the number of lines, sets how far the keys are dealt out.
     """
-    met = _meeting(lines, chars_per_edit, most_edits)
-    blocks = F.ceil(F.sqrt(F.count(F.lit(1)) / FEW)).cast("int")
-    crowded = measured_side(met.groupBy("key").agg(blocks.alias("blocks")).where(F.col("blocks") > 1))
-    edits = F.least(F.floor(F.col("size") / chars_per_edit), F.lit(most_edits)).cast("int")
-    met = met.join(crowded, "key", "left").withColumns({"blocks": F.coalesce("blocks", F.lit(1)), "edits": edits})
-    left = measured_side(_paired(met, ["edits"], lambda _: F.lit(True)).select("key").distinct())
-    # Lines further apart give -1, which becomes the largest remainder; so the distance is computed once.
-    distance = lambda most: F.pmod(F.levenshtein(F.col("a.line"), F.col("b.line"), most_edits), F.lit(most_edits + 2)) <= most
-    return _paired(met.join(left, "key", "left_semi"), ["edits", "h", "line"], distance).select("h", "h2").distinct()
+    members = stored(_meeting(lines, n_lines, chars_per_edit, most_edits), "line-keys")
+    texts = lines.join(measured_side(members.select("h").distinct()), "h").withColumn("size", F.length("line"))
+    most = F.least(F.floor(F.col("size") / chars_per_edit), F.lit(most_edits)).cast("int")
+    texts = stored(texts.select("h", "h2", "at", "size", most.alias("edits"), _letters().alias("letters"), "line"), "line-texts")
+    met = members.join(texts.drop("h2", "line"), "h")
+    # Most lines are settled by the earliest line under one of their keys.
+    earliest = met.groupBy("key").agg(F.min(F.struct("at", "h", "size", "edits", "letters", "own")).alias("b"), F.count(F.lit(1)).alias("n"), F.max("own").alias("led"))
+    earliest = stored(earliest.where("led").select("key", "b.*", F.ceil(F.sqrt(F.col("n") / FEW)).cast("int").alias("blocks")), "first-lines")
+    pairs = met.alias("a").join(earliest.alias("b"), (F.col("a.key") == F.col("b.key")) & _possible())
+    settled = measured_side(_verified(pairs.select("a.h", F.col("b.h").alias("other")).distinct(), texts))
+    # The others are compared with all earlier lines under their keys, in blocks where these are many.
+    met = met.join(earliest.select("key", "blocks"), "key")
+    a = met.join(settled.select("h"), "h", "left_anti").withColumn("block", F.pmod("h", "blocks").cast("int")).alias("a")
+    b = met.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("b")
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block")) & _possible())
+    return settled.unionByName(_verified(pairs.select("a.h", F.col("b.h").alias("other")).distinct(), texts)).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, chars_per_edit: int = CHARS_PER_EDIT, most_edits: int = MOST_EDITS) -> DataFrame:
@@ -162,7 +232,8 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, char
     copies = lines.groupBy("h", "h2").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     copies = measured_side(copies.select("h", "h2", "first"))
     firsts = lines.where(F.length("line") >= least_chars).join(copies, ["h", "h2"], "left").where(F.col("first").isNull() | (F.col("at") == F.col("first")))
-    alike = alike_to_earlier(firsts.select("h", "h2", "at", "line"), chars_per_edit, most_edits)
+    n_lines = docs.agg(F.sum(F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0]
+    alike = alike_to_earlier(firsts.select("h", "h2", "at", "line"), n_lines or 0, chars_per_edit, most_edits)
     none = F.lit(None).cast(copies.schema["first"].dataType)
     dropped = copies.unionByName(alike.withColumn("first", none))
     gone = lines.select("h", "h2", "at", "doc_id", "pos").join(measured_side(dropped), ["h", "h2"]).where(F.col("first").isNull() | (F.col("at") != F.col("first")))
