@@ -7,6 +7,7 @@ array operations rather than per character or per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 # Lines are gathered until they hold this many characters; pairs are compared in tables of as many.
 BATCH_CHARS = 2_000_000
+CLASSES = 18
 # Different from every code point and from each other.
 NO_LEFT, NO_RIGHT = 0xFFFFFFFF, 0xFFFFFFFE
 
@@ -39,20 +41,38 @@ def code_points(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return codes, texts.str.len().to_numpy(np.int64)
 
 
+def character_counts(texts: pd.Series) -> pd.DataFrame:
+    """How often characters of each of 18 classes occur in each text, up to 127, as seven bits each of two numbers.
+
+    An edit changes the counts of two classes by one at most.
+    """
+    codes, sizes = code_points(texts)
+    rows = np.repeat(np.arange(len(sizes)) * CLASSES, sizes)
+    counts = np.minimum(np.bincount(rows + codes % CLASSES, minlength=len(sizes) * CLASSES), 127).reshape(-1, 2, CLASSES // 2)
+    packed = (counts << (7 * np.arange(CLASSES // 2))).sum(axis=2)
+    return pd.DataFrame({"low": packed[:, 0], "high": packed[:, 1]})
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Each number with its bits spread over all 64."""
     x = (x ^ (x >> np.uint64(32))) * MIX
     return x ^ (x >> np.uint64(29))
 
 
+@cache
+def powers(base: int, doublings: int) -> np.ndarray:
+    """The first powers of a number modulo 2**64, as many as two to the ``doublings``."""
+    return np.concatenate([[np.uint64(1)], np.multiply.accumulate(np.full((1 << doublings) - 1, base, np.uint64))])
+
+
 class Spans:
     """Hashes of any stretch of a batch of texts, each from two prefix sums."""
 
     def __init__(self, codes: np.ndarray):
-        powers = lambda base: np.concatenate([[np.uint64(1)], np.multiply.accumulate(np.full(len(codes), base, np.uint64))])
-        self.inverse = powers(pow(BASE, -1, 1 << 64))
+        doublings = len(codes).bit_length()
+        self.inverse = powers(pow(BASE, -1, 1 << 64), doublings)
         self.total = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(mixed(codes.astype(np.uint64) + np.uint64(1)) * powers(BASE)[:-1], out=self.total[1:])
+        np.cumsum((codes + np.uint64(1)) * powers(BASE, doublings)[: len(codes)], out=self.total[1:])
 
     def __call__(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         return (self.total[start + size] - self.total[start]) * self.inverse[start]

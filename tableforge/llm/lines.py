@@ -10,8 +10,8 @@ of a pair is looked up under all texts that such moves can bring to their places
 are as long as the shorter line allows; lines are grouped by length for that.
 
 Hardly any of these keys leads from one line to another, so keys travel packed, with a hash
-of their line only. Lines under keys that do lead further are compared by counts of a few
-letters, without their texts, then by edit distance: first with the earliest line under
+of their line only. Lines under keys that do lead further are compared by counts of their
+characters, without their texts, then by edit distance: first with the earliest line under
 each key, which settles most, then with all earlier ones. Where many lines meet under one
 key, the comparisons are dealt out in blocks. Keys and distances are computed on arrays of
 whole batches, which takes a fraction of the time of the same steps row by row.
@@ -43,8 +43,6 @@ FEW = 64
 LINES_PER_PART = 50_000
 # A key under which a batch has more lines than this never brings them all to one part.
 MANY = 64
-# An edit changes the counts of two of these letters by one at most. Seven bits each fill a long.
-LETTERS = "etanoihsr"
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -163,16 +161,10 @@ def _meeting(lines: DataFrame, n_lines: int, chars_per_edit: int, most_edits: in
     return packed.groupBy("part", "spread").applyInPandas(_led, "key long, own boolean, h long")
 
 
-def _letters() -> Column:
-    """How often each of ``LETTERS`` occurs in a line, up to 127."""
-    count = lambda c: F.least(F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit(c), F.lit(""))), F.lit(127)).cast("long")
-    return sum((F.shiftleft(count(c), 7 * n) for n, c in enumerate(LETTERS)), F.lit(0).cast("long"))
-
-
 def _possible() -> Column:
     """Whether line ``b`` comes before line ``a``, one of their keys is an own one, and their sizes and letters allow few enough edits."""
-    of = lambda side, n: F.shiftright(F.col(f"{side}.letters"), 7 * n).bitwiseAND(F.lit(127))
-    apart = sum(F.abs(of("a", n) - of("b", n)) for n in range(len(LETTERS)))
+    of = lambda side, half, n: F.shiftright(F.col(f"{side}.letters.{half}"), 7 * n).bitwiseAND(F.lit(127))
+    apart = sum(F.abs(of("a", half, n) - of("b", half, n)) for half in ("low", "high") for n in range(edits.CLASSES // 2))
     most = F.least("a.edits", "b.edits")
     # The longer line of a pair is looked up, whichever comes first.
     led = (F.col("a.own") | F.col("b.own")) & (F.col("b.at") < F.col("a.at"))
@@ -204,7 +196,8 @@ def alike_to_earlier(lines: DataFrame, n_lines: int, chars_per_edit: int = CHARS
     members = stored(_meeting(lines, n_lines, chars_per_edit, most_edits), "line-keys")
     texts = lines.join(measured_side(members.select("h").distinct()), "h").withColumn("size", F.length("line"))
     most = F.least(F.floor(F.col("size") / chars_per_edit), F.lit(most_edits)).cast("int")
-    texts = stored(texts.select("h", "h2", "at", "size", most.alias("edits"), _letters().alias("letters"), "line"), "line-texts")
+    letters = F.pandas_udf(edits.character_counts, "low long, high long")
+    texts = stored(texts.select("h", "h2", "at", "size", most.alias("edits"), letters("line").alias("letters"), "line"), "line-texts")
     met = members.join(texts.drop("h2", "line"), "h")
     # Most lines are settled by the earliest line under one of their keys.
     earliest = met.groupBy("key").agg(F.min(F.struct("at", "h", "size", "edits", "letters", "own")).alias("b"), F.count(F.lit(1)).alias("n"), F.max("own").alias("led"))

@@ -43,3 +43,12 @@ def test_equal_stretches_hash_alike():
     spans = edits.Spans(codes)
     found = spans(np.array([1, 7, 4]), np.array([3, 3, 3]))
     assert found[0] == found[1] != found[2]
+
+
+def test_edits_change_few_character_counts():
+    rng = random.Random(6)
+    left = ["".join(rng.choices("abc defé😀", k=rng.randint(1, 400))) for _ in range(200)]
+    right = [edited(rng, t, 1) for t in left]
+    counts = [edits.character_counts(pd.Series(side)).to_numpy() for side in (left, right)]
+    classes = [(c[:, :, None] >> (7 * np.arange(9))) & 127 for c in counts]
+    assert (np.abs(classes[0] - classes[1]).sum(axis=(1, 2)) <= 2).all()
