@@ -3,7 +3,7 @@
 Four kinds are found: e-mail addresses, IP addresses, payment card numbers and
 phone numbers. Strict patterns with their checks (octets, Luhn, digit counts) give
 the base spans, which always count. Looser generators propose further, overlapping
-candidates, such as a phone number without its plus sign. Gradient-boosted trees
+candidates, such as national phone numbers and spelled-out addresses. Gradient-boosted trees
 score each candidate from its format and context, and those above their kind's
 calibrated threshold are added where they overlap no other span.
 
@@ -30,23 +30,29 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+AT, DOT = r"(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT) )", r"(?: ?[\[(](?:dot|DOT|\.)[\])] ?| (?:dot|DOT) |\.)"
+# Every spelled-out address has one of these.
+DISGUISE = re.compile(r"[\[(](?:at|AT)[\])]| (?:dot|DOT) |[\[(](?:dot|DOT|\.)[\])]")
+# Disguised and national ways of writing, wide on purpose: the trees decide.
 LOOSE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]{1,64}+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{1,63}+(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[A-Za-z0-9-]{1,63}+){1,4}"),
-    "phone": re.compile(r"(?<![0-9+(.-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,5}(?![0-9]|[.-][0-9])"),
-    "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[._/][0-9]{4}){3}(?![0-9])"),
+    "email": re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+{AT}[A-Za-z0-9-]{{1,63}}+(?:{DOT}[A-Za-z0-9-]{{1,63}}+){{1,4}}"),
+    "ip": re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:{DOT}| \. )[0-9]{{1,3}}){{3}}(?![0-9]|\.[0-9])"),
+    "phone": re.compile(r"(?<![0-9A-Za-z+(.,/-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ ./-][0-9]{2,8}){0,4}(?![0-9A-Za-z]|[.,/-][0-9])"),
+    "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[ ._/-]{1,3}[0-9]{4}){3}(?![0-9])"),
 }
+DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([./-])[0-9]{2}\1[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\2(?:19|20)[0-9]{2})(?![0-9])")
 CUES = {
     "email": ("mail", "contact", "write"),
     "ip": ("ip", "host", "server", "address"),
     "card": ("card", "visa", "credit", "payment"),
     "phone": ("phone", "call", "tel", "mobile", "fax"),
 }
-# A match of a strict pattern that fails its check stays a candidate from this many digits on.
-LEAST_DIGITS = {"email": 0, "ip": 20, "card": 12, "phone": 9}
+# Candidates have as many digits as their kind can have, at least and at most.
+DIGITS = {"email": (0, 64), "ip": (4, 12), "card": (12, 19), "phone": (9, 15)}
 CONTEXT = 24
 # Documents read for the fit, drawn by a hash of their id.
 FIT_TEXTS = 6_000
-TREES, LEARNING_RATE, LEAST_PRECISION = 40, 0.3, 0.99
+TREES, LEARNING_RATE, LEAST_PRECISION = 80, 0.3, 0.99
 
 Span = tuple[int, int, str]
 
@@ -111,9 +117,19 @@ def features(text: str, span: Span) -> list[float]:
         float(after[:1].isalnum() or after[:1] in "/-=_%"),
         float(any(cue in around for cue in CUES[kind])),
         sum(c.isdigit() for c in before + after),
+        float(digits[:1] == "0"),
+        float("(" in inside or "[" in inside),
+        float(bool(re.search(r"(?i)\bdot\b", inside))),
     ]
 
 
+def possible(text: str, span: Span) -> bool:
+    """Whether a candidate has a fitting number of digits and, for a phone number, holds no date."""
+    least, most = DIGITS[span[2]]
+    inside = text[span[0] : span[1]]
+    return least <= len(only_digits(inside)) <= most and not (span[2] == "phone" and DATE.search(inside))
+
+
 @dataclass
 class Tree:
     """A split on one feature with a further split on each side."""
@@ -182,7 +198,7 @@ class BoostedTrees:
 
 def find_spans(text: str, model: BoostedTrees) -> tuple[list[Span], list[Span]]:
     """The base spans of a text, and all its spans, both by start and kind."""
-    if not (has_digit := re.search("[0-9]", text)) and "@" not in text and "(" not in text and "[" not in text:
+    if not (has_digit := re.search("[0-9]", text)) and "@" not in text and not DISGUISE.search(text):
         return [], []
     strict = strict_matches(text) if has_digit or "@" in text else []
     base = [s for s in strict if valid(s[2], text[s[0] : s[1]])]
@@ -191,8 +207,9 @@ def find_spans(text: str, model: BoostedTrees) -> tuple[list[Span], list[Span]]:
     taken = list(base)
     known = set(base)
     if model.thresholds:
-        more = [s for s in strict if s not in known and LEAST_DIGITS[s[2]] <= len(only_digits(text[s[0] : s[1]])) <= 19]
-        more += [(m.start(), m.end(), kind) for kind, p in LOOSE.items() for m in p.finditer(text)]
+        more = [s for s in strict if s not in known and possible(text, s)]
+        loose = [(m.start(), m.end(), kind) for kind, p in LOOSE.items() if has_digit or kind == "email" for m in p.finditer(text)]
+        more += [s for s in loose if s not in known and possible(text, s)]
         if more:
             scores = model.scores(np.array([features(text, s) for s in more]))
             passed = [(-score, s) for score, s in zip(scores.tolist(), more, strict=True) if score >= model.thresholds.get(s[2], np.inf)]
@@ -207,6 +224,19 @@ def find_spans(text: str, model: BoostedTrees) -> tuple[list[Span], list[Span]]:
     return base, taken
 
 
+def _national(number: str) -> tuple[list[str], list[str]]:
+    """An international number in national ways of writing, and as plain groups of digits that alone say little."""
+    digits = only_digits(number)
+    own = digits[-9:]
+    pairs = " ".join(("0" + own)[i : i + 2] for i in range(0, 10, 2))
+    area = "5" + own
+    groups = re.sub("[^0-9]+", " ", number).strip()
+    national = [pairs, f"0{own[:3]} {own[3:]}", f"0{own[:2]}-{own[2:5]}-{own[5:]}", f"({area[:3]}){area[3:6]}-{area[6:]}", f"({area[:3]}) {area[3:6]}-{area[6:]}"]
+    if " " in groups and len(digits) <= 13:
+        national.append("00" + groups)
+    return national, [f"{area[:3]} {area[3:6]} {area[6:]}", f"{area[:3]}-{area[3:6]}-{area[6:]}", f"{area[:4]} {area[4:]}"]
+
+
 def _examples(text: str) -> tuple[list[list[float]], list[int]]:
     """Labelled candidates of one text: each strict match as it stands and, where it is valid, rewritten loosely and spoilt."""
     x, y = [], []
@@ -216,21 +246,31 @@ def _examples(text: str) -> tuple[list[list[float]], list[int]]:
         variants = [(inside, good)]
         cued = []
         if good and kind == "phone":
-            local = re.sub(r"^\+[0-9]{1,3} ?", "", inside)
-            plain = re.sub("[^0-9]+", " ", local).strip()
-            # Three plain groups of digits are a phone number only where the context says so.
-            variants += [(local, "(" in local), (plain, False), (plain[:-1], False)]
-            cued = [(f"{cue} ", inner) for cue in ("call", "phone:", "tel") for inner in (local, plain)]
+            national, plain = _national(inside)
+            # Groups of digits are a phone number where they begin with a zero or an area in brackets, or the context says so.
+            variants += [(t, True) for t in national] + [(t, False) for t in plain]
+            cued = [(f"{cue} ", t) for cue in ("call", "phone:", "tel") for t in (*national, *plain)]
         elif good and kind == "email":
-            variants += [(inside.replace("@", " [at] "), True), (inside.replace("@", " (at) ").replace(".", " (dot) "), True)]
+            variants += [(inside.replace("@", at).replace(".", dot), True) for at, dot in ((" [at] ", "."), (" (at) ", " (dot) "), (" at ", " dot "))]
+            # Without a spelled-out dot, "at" is a word like any other.
+            variants += [(inside.replace("@", " at "), False)]
+        elif good and kind == "ip":
+            ways = ("[.]", "(.)", "[dot]", " . ", " dot ")
+            variants += [(inside.replace(".", way), True) for way in ways]
+            variants += [(re.sub("^[0-9]+", "731", inside).replace(".", way), False) for way in (".", *ways)]
         elif good:
-            last = inside[:-1] + str((int(inside[-1]) + 3) % 10) if kind == "card" else inside + "77"
-            variants += [(last, False)]
-            if kind == "card" and len(inside) == 16:
-                variants += [(".".join(inside[i : i + 4] for i in range(0, 16, 4)), True)]
+            spoilt = inside[:-1] + str((int(inside[-1]) + 3) % 10)
+            digits = only_digits(inside)
+            variants += [(spoilt, False)]
+            if len(digits) == 16:
+                fours = lambda t, way: way.join(t[i : i + 4] for i in range(0, 16, 4))
+                variants += [(fours(t, way), t == digits) for way in (".", "  ", " - ", "/") for t in (digits, only_digits(spoilt))]
         before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-        for lead, inner, label in [*((before, *v) for v in variants), *((before + cue, inner, True) for cue, inner in cued)]:
-            x.append(features(lead + inner + after, (len(lead), len(lead) + len(inner), kind)))
+        placed = [(before, *v, after) for v in variants] + [(before + cue, inner, True, after) for cue, inner in cued]
+        # Each also without its surroundings, which often name the kind.
+        placed += [(" ", *v, " ") for v in variants]
+        for lead, inner, label, tail in placed:
+            x.append(features(lead + inner + tail, (len(lead), len(lead) + len(inner), kind)))
             y.append(int(label))
     return x, y
 

@@ -78,6 +78,34 @@ def test_trees_add_loosely_written_numbers_and_leave_clean_text_alone(spark):
     assert privacy.redact("to a@b.c now", "email:3:8") == "to [email] now"
 
 
+def test_disguised_personal_data_is_found_and_clean_texts_stay(spark):
+    rng = random.Random(9)
+    digit = lambda n: "".join(rng.choices("123456789", k=n))
+    octets = lambda way: way.join(str(rng.randint(1, 255)) for _ in range(4))
+
+    def card():
+        front = digit(15)
+        return next(front + d for d in "0123456789" if privacy.luhn(front + d))
+
+    strict = [lambda: f"+{digit(2)} {digit(2)} {digit(4)} {digit(4)}", lambda: f"bob{digit(2)}@mail.example.com", lambda: octets("."), card]
+    docs = _docs(spark, [f"some words {rng.choice(strict)()} and {rng.randint(2, 900)} more" for _ in range(1500)])
+    model = privacy.fit_spans(docs)
+    forms = {
+        "phone": [lambda: f"0{digit(1)} {digit(2)} {digit(2)} {digit(2)} {digit(2)}", lambda: f"({digit(3)}){digit(3)}-{digit(4)}", lambda: f"0{digit(3)} {digit(6)}", lambda: f"0044 {digit(2)} {digit(4)} {digit(4)}"],
+        "ip": [lambda: octets("[.]"), lambda: octets(" . ")],
+        "email": [lambda: f"eve{digit(1)} at example dot com", lambda: f"eve{digit(1)} [at] example.com"],
+        "card": [lambda: "  ".join(re.findall("....", card())), lambda: ".".join(re.findall("....", card()))],
+    }
+    for kind, ways in forms.items():
+        for way in ways:
+            planted = [way() for _ in range(50)]
+            found = [(6, 6 + len(p), kind) in privacy.find_spans(f"words {p} follow", model)[1] for p in planted]
+            assert np.mean(found) >= 0.9, planted[0]
+    for clean in ("on 05.12.2020 at 14 30", "in 2001 2002 2003 2004", "1 . 2 . 3", "0.25 0.50 0.75 0.99", "meet at noon (or later)", "2020-01-05 12:30:11"):
+        assert privacy.find_spans(f"word {clean} word", model)[1] == []
+    assert privacy.personal_spans(docs.limit(0), privacy.fit_spans(docs.limit(0))).count() == 0
+
+
 def _plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
