@@ -16,7 +16,7 @@ import pandas as pd
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 # Lines are gathered until they hold this many characters; pairs are compared in tables of as many.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 CLASSES = 18
 # Different from every code point and from each other.
 NO_LEFT, NO_RIGHT = 0xFFFFFFFF, 0xFFFFFFFE

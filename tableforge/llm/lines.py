@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableforge.llm import edits
-from tableforge.llm.common import stored
+from tableforge.llm.common import small_batches, stored
 from tableforge.operators.joins import measured_side
 
 # Shorter lines go only as exact copies: they are alike by chance.
@@ -40,7 +40,7 @@ MOST_EDITS = 7
 # More lines than this under one key are compared in blocks.
 FEW = 64
 # The keys of about this many lines, some 35 a line, are brought together in one task.
-LINES_PER_PART = 50_000
+LINES_PER_PART = 25_000
 # A key under which a batch has more lines than this never brings them all to one part.
 MANY = 64
 
@@ -221,6 +221,7 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, char
     same lines. A text that loses all its lines is empty. An existing column
     ``n_removed`` is replaced.
     """
+    small_batches(docs.sparkSession)
     lines = corpus_lines(docs)
     copies = lines.groupBy("h", "h2").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     copies = measured_side(copies.select("h", "h2", "first"))
