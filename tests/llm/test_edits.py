@@ -1,11 +1,12 @@
 """Edit distances of batches of pairs against a plain table of distances."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 
-from tableforge.llm import edits
+from tableforge.llm import edits, lines
 
 
 def distance(a, b):
@@ -45,6 +46,36 @@ def test_equal_stretches_hash_alike():
     assert found[0] == found[1] != found[2]
 
 
+def test_hashes_leave_little_in_memory():
+    """A worker serves many tasks, so what one batch leaves behind takes room from all later ones."""
+    codes = np.random.default_rng(7).integers(32, 127, 1_100_000).astype(np.uint32)
+    tracemalloc.start()
+    spans = edits.Spans(codes)
+    assert spans(np.array([1_099_990]), np.array([10])) == edits.Spans(codes[-10:])(np.array([0]), np.array([10]))
+    peak = tracemalloc.get_traced_memory()[1]
+    del spans
+    left = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert left < 1_000_000
+    assert peak < 25_000_000
+
+
+def test_keys_of_a_part_are_brought_together_in_little_memory():
+    rng = np.random.default_rng(8)
+    keys = rng.choice(1 << 38, 500_000, replace=False).astype(np.uint64) << np.uint64(2)
+    keys = np.concatenate([keys, keys[:1000] | np.uint64(1)])
+    packed = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+    part = pd.DataFrame({"part": [2], "spread": [0], "keys": [packed], "lines": [np.arange(len(keys)).tobytes()]})
+    tracemalloc.start()
+    found = lines._led(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found["h"]) == [*range(1000), *range(500_000, 501_000)]
+    assert found["own"].sum() == 1000
+    assert found["key"].nunique() == 1000
+    assert peak < 2 * len(packed + part["lines"][0])
+
+
 def test_edits_change_few_character_counts():
     rng = random.Random(6)
     left = ["".join(rng.choices("abc defé😀", k=rng.randint(1, 400))) for _ in range(200)]
