@@ -60,6 +60,29 @@ def test_hashes_leave_little_in_memory():
     assert peak < 25_000_000
 
 
+def test_lines_a_few_edits_apart_share_a_key():
+    """Texts with many, few and no spaces, with edits that also add and remove spaces."""
+    rng = random.Random(9)
+    left, right = [], []
+    for _ in range(1500):
+        first = "".join(rng.choices("abcdefgh" + " " * rng.choice([0, 1, 4]), k=rng.choice([rng.randint(20, 150), rng.randint(150, 700)])))
+        second = first
+        for _ in range(rng.randint(0, min(len(first) // 10, lines.MOST_EDITS))):
+            at = rng.randrange(len(second))
+            second = second[:at] + rng.choice(["", " ", "x", second[at] + " ", second[at] + "y"]) + second[at + 1 :]
+        left.append(first)
+        right.append(second)
+    most = np.array([min(len(a) // lines.CHARS_PER_EDIT, len(b) // lines.CHARS_PER_EDIT, lines.MOST_EDITS) for a, b in zip(left, right)])
+    near = edits.within(pd.Series(left), pd.Series(right), most)
+    assert near.mean() > 0.9
+    pairs = [text for a, b, is_near in zip(left, right, near) if is_near for text in (a, b)]
+    keys, own, rows = lines._batch_keys(pd.Series(pairs), lines.CHARS_PER_EDIT, lines.MOST_EDITS)
+    found = pd.DataFrame({"pair": rows // 2, "key": keys, "side": rows % 2, "own": own}).groupby(["pair", "key"]).agg({"side": "nunique", "own": "any"})
+    assert found[(found["side"] == 2) & found["own"]].reset_index()["pair"].nunique() == len(pairs) // 2
+    long = np.array([len(p) > 300 and p.count(" ") > len(p) // 5 for p in pairs])
+    assert np.bincount(rows, minlength=len(pairs))[long].mean() < 25
+
+
 def test_keys_of_a_part_are_brought_together_in_little_memory():
     rng = np.random.default_rng(8)
     keys = rng.choice(1 << 38, 500_000, replace=False).astype(np.uint64) << np.uint64(2)
