@@ -130,6 +130,17 @@ def test_lines_with_a_changed_word_or_date_go(spark):
     assert [r["text"] for r in found] == [first, "", "", texts[3]]
 
 
+def test_two_lines_under_a_key_are_compared_once(spark, monkeypatch):
+    """The lines are made up for the test: their first halves agree, and their second halves hold the same letters in another order."""
+    start, end = "The harbour office opens its doors at seven and ", "closes them late on every other winter evening."
+    docs = spark.createDataFrame([(0, start + end), (1, start + end[::-1])], "doc_id long, text string")
+    compared = []
+    verified = lines._verified
+    monkeypatch.setattr(lines, "_verified", lambda pairs, texts: compared.append(pairs.count()) or verified(pairs, texts))
+    assert [r["n_removed"] for r in lines.without_repeated_lines(docs).collect()] == [0, 0]
+    assert compared == [1, 0]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in clusters.components(links).collect()}
